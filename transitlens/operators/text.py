@@ -16,7 +16,8 @@ def parse_delimited(lines: DataFrame, strict: bool = False) -> DataFrame:
 
     name and dept are kept exactly; salary is an optionally signed whole
     number within 64 bits after trimming white space; fields past the third
-    are ignored.  Lenient mode gives NULL for a missing field or a bad
+    are ignored.  Columns other than ``value`` (such as ``line_no``) are
+    carried through.  Lenient mode gives NULL for a missing field or a bad
     salary; strict mode fails the job on such a line.
     """
     parts = F.split(F.col("value"), ",", -1)
@@ -27,8 +28,9 @@ def parse_delimited(lines: DataFrame, strict: bool = False) -> DataFrame:
         salary = F.when(bad, F.raise_error(F.concat(F.lit("malformed staff line: "), F.col("value")))).otherwise(
             salary
         ).cast("bigint")
+    keep = [c for c in lines.columns if c != "value"]
     return lines.select(
-        "line_no",
+        *keep,
         F.get(parts, 0).alias("name"),
         F.get(parts, 1).alias("dept"),
         salary.alias("salary"),
