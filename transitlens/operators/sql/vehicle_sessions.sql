@@ -1,7 +1,8 @@
-WITH once AS (
-    SELECT * FROM gps_pings WHERE vehicle_id IS NOT NULL
+WITH first_landing AS (
+    SELECT * FROM gps_pings
     QUALIFY row_number() OVER (PARTITION BY ping_id ORDER BY received_at) = 1
 ),
+once AS (SELECT * FROM first_landing WHERE vehicle_id IS NOT NULL),
 marked AS (
     SELECT *, CASE WHEN lag("timestamp") OVER w IS NULL
                      OR "timestamp" - lag("timestamp") OVER w > INTERVAL 10 MINUTE THEN 1 ELSE 0 END AS starts
