@@ -26,22 +26,34 @@ from transitlens.operators.responses import first_successful_response
 
 
 def usable_items(responses: DataFrame, feed: str, body_schema) -> DataFrame:
-    """(poll, poll_time, url, items) for each usable response of ``feed``.
+    """(poll, poll_time, url, items) for each chosen response of ``feed``
+    with status 200; ``items`` is NULL unless the body is usable.
 
-    The feed filter reaches the Parquet scan; the body is parsed once with
-    the feed's schema and that parse also decides usability.
+    The feed filter reaches the Parquet scan.  The body is parsed once, in a
+    projection, and that parse also decides usability; callers explode
+    ``items`` (NULL explodes to no rows) rather than filter on it, so the
+    optimizer has no filter to push below the parse and repeat it.
     """
     chosen = first_successful_response(
         responses.where(F.col("feed") == feed), keep_poll_time=True
     ).where(F.col("status_code") == 200)
-    parsed = chosen.select("poll", "poll_time", "url", "body", parse_items(F.col("body"), body_schema).alias("items"))
-    return parsed.where(is_object_array(F.col("body"), F.col("items"))).drop("body")
+    parsed = parse_items(F.col("body"), body_schema)
+    return chosen.select(
+        "poll", "poll_time", "url", F.when(is_object_array(F.col("body"), parsed), parsed).alias("items")
+    )
+
+
+def _explode(generated: DataFrame) -> DataFrame:
+    """Keep the rows of real items.  The outer generator plus this filter
+    on its output stops the optimizer from inferring a non-empty-array
+    filter and pushing it, with a second parse, below the projection."""
+    return generated.where(F.col("pos").isNotNull())
 
 
 def road_disruptions_from_json(responses: DataFrame) -> DataFrame:
     """One typed row per disruption item of each usable road response."""
     items = usable_items(responses, config.ROAD_FEED, schemas.ROAD_BODY)
-    exploded = items.select("poll", "poll_time", "url", F.posexplode("items").alias("pos", "it"))
+    exploded = _explode(items.select("poll", "poll_time", "url", F.posexplode_outer("items").alias("pos", "it")))
     it = F.col("it")
     return exploded.select(
         F.col("poll"),
@@ -79,7 +91,7 @@ def line_status_from_json(responses: DataFrame) -> DataFrame:
             ),
         )
     )
-    exploded = items.select("poll", "poll_time", F.posexplode(entries).alias("pos", "e"))
+    exploded = _explode(items.select("poll", "poll_time", F.posexplode_outer(entries).alias("pos", "e")))
     e = F.col("e")
     return exploded.select(
         F.col("poll"),
@@ -113,7 +125,7 @@ def bike_points_from_json(responses: DataFrame) -> DataFrame:
     """One row per station of each usable bike response, the key/value
     property list pivoted into columns; values are kept as text."""
     items = usable_items(responses, config.BIKE_FEED, schemas.BIKE_BODY)
-    exploded = items.select("poll", "poll_time", F.posexplode("items").alias("pos", "it"))
+    exploded = _explode(items.select("poll", "poll_time", F.posexplode_outer("items").alias("pos", "it")))
     it = F.col("it")
     entries = F.coalesce(it["additionalProperties"], F.array())
     props = [_property(entries, key).alias(col) for key, col in BIKE_PROPERTIES.items()]

@@ -12,6 +12,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffled JSON bodies compress many times over and grow again when
+    # parsed; small post-shuffle partitions keep the parse spread over tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.ui.enabled": "false",
 }
 
