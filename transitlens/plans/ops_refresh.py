@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,21 @@ class CuratedTables:
 
 
 def write_curated(responses: DataFrame, curated_root: str) -> None:
-    """Flatten the responses and replace their polls' curated partitions."""
-    curated.write_poll_partitions(feeds.road_disruptions_from_json(responses),
-                                  curated.table_dir(curated_root, curated.ROAD_TABLE))
-    curated.write_poll_partitions(feeds.line_status_from_json(responses),
-                                  curated.table_dir(curated_root, curated.LINE_TABLE))
-    curated.write_poll_partitions(feeds.bike_rows(responses),
-                                  curated.table_dir(curated_root, curated.BIKE_TABLE))
+    """Flatten the responses and replace their polls' curated partitions.
+
+    The three feeds are independent jobs (each reads only its own feed's
+    rows), so they are submitted together and share the cluster.
+    """
+    writes = [
+        (feeds.road_disruptions_from_json(responses), curated.ROAD_TABLE),
+        (feeds.line_status_from_json(responses), curated.LINE_TABLE),
+        (feeds.bike_rows(responses), curated.BIKE_TABLE),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(curated.write_poll_partitions, df, curated.table_dir(curated_root, name))
+                   for df, name in writes]
+        for future in futures:
+            future.result()
 
 
 def read_curated(spark: SparkSession, curated_root: str, polls: DataFrame | None = None) -> CuratedTables:
