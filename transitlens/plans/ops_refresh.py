@@ -27,17 +27,22 @@ class CuratedTables:
     bike: DataFrame
 
 
-def write_curated(responses: DataFrame, curated_root: str) -> None:
+def flatten(responses: DataFrame) -> CuratedTables:
+    return CuratedTables(
+        road=feeds.road_disruptions_from_json(responses),
+        line=feeds.line_status_from_json(responses),
+        bike=feeds.bike_rows(responses),
+    )
+
+
+def write_curated(responses: DataFrame, curated_root: str, flat: CuratedTables | None = None) -> None:
     """Flatten the responses and replace their polls' curated partitions.
 
     The three feeds are independent jobs (each reads only its own feed's
     rows), so they are submitted together and share the cluster.
     """
-    writes = [
-        (feeds.road_disruptions_from_json(responses), curated.ROAD_TABLE),
-        (feeds.line_status_from_json(responses), curated.LINE_TABLE),
-        (feeds.bike_rows(responses), curated.BIKE_TABLE),
-    ]
+    flat = flat or flatten(responses)
+    writes = [(flat.road, curated.ROAD_TABLE), (flat.line, curated.LINE_TABLE), (flat.bike, curated.BIKE_TABLE)]
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         futures = [pool.submit(curated.write_poll_partitions, df, curated.table_dir(curated_root, name))
                    for df, name in writes]
@@ -69,3 +74,18 @@ def refresh_operations(spark: SparkSession, responses: DataFrame, polls: DataFra
     write_curated(batch, curated_root)
     tables = read_curated(spark, curated_root, polls)
     return kpis.ops_scorecard(polls, tables.road, tables.line, tables.bike)
+
+
+def refresh_bounded_batch(responses: DataFrame, polls: DataFrame, curated_root: str, scorecard_dir: str) -> None:
+    """Refresh a bounded set of polls (a micro-batch's worth): flatten its
+    responses once, keep the rows while writing the curated partitions, and
+    write the scorecard rows of those polls from the same rows, without
+    listing the curated tables."""
+    flat = flatten(responses)
+    flat = CuratedTables(flat.road.persist(), flat.line.persist(), flat.bike.persist())
+    try:
+        write_curated(responses, curated_root, flat)
+        curated.write_poll_partitions(kpis.ops_scorecard(polls, flat.road, flat.line, flat.bike), scorecard_dir)
+    finally:
+        for df in (flat.road, flat.line, flat.bike):
+            df.unpersist()

@@ -4,8 +4,8 @@ Responses of one poll can land in several micro-batches, hours late and
 twice.  Each micro-batch first stores its raw rows in a landed table
 partitioned by (poll, landing_batch) -- a replayed batch overwrites its own
 partitions -- and then recomputes every poll it touched from *all* landed
-rows of that poll (partition pruning on poll), replacing those polls'
-output partitions.  The state lives in files, not in the state store, so
+rows of that poll (reading only those polls' folders), replacing those
+polls' output partitions.  The state lives in files, not in the state store, so
 late responses of old polls cost only the work of those polls.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from transitlens import schemas
 from transitlens.operators import feeds, health
-from transitlens.plans.ops_refresh import refresh_operations
+from transitlens.plans.ops_refresh import refresh_bounded_batch
 from transitlens.sources import curated
 from transitlens.streaming import apply_trigger
 
@@ -40,10 +40,21 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     )
 
 
-def landed_for(spark: SparkSession, root: str, polls: DataFrame) -> DataFrame:
-    """All landed responses of ``polls`` so far, copies included."""
-    landed = curated.read_poll_partitions(spark, curated.table_dir(root, LANDED_TABLE), _landed_schema())
-    return curated.only_polls(landed, polls).drop("landing_batch")
+def touched_polls(batch: DataFrame) -> list[int]:
+    """The distinct polls of a micro-batch; bounded by the trigger's batch
+    size, so it is small enough to bring to the driver."""
+    return sorted(r.poll for r in batch.select("poll").distinct().collect() if r.poll is not None)
+
+
+def landed_for(spark: SparkSession, root: str, polls: list[int]) -> DataFrame:
+    """All landed responses of ``polls`` so far, copies included.  Only
+    those polls' folders are listed and read, however long the history."""
+    table = curated.table_dir(root, LANDED_TABLE)
+    paths = [f"{table}/poll={p}" for p in polls]
+    return (
+        spark.read.schema(_landed_schema()).option("basePath", table).parquet(*paths)
+        .select(*schemas.API_RESPONSES.fieldNames())
+    )
 
 
 def _response_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -73,10 +84,13 @@ def start_ops_refresh_stream(
         batch = batch.persist()
         try:
             land_batch(batch, batch_id, out_root)
-            touched = polls.join(batch.select("poll").distinct(), "poll", "left_semi")
-            responses = landed_for(spark, out_root, touched)
-            scorecard = refresh_operations(spark, responses, touched, out_root)
-            curated.write_poll_partitions(scorecard, curated.table_dir(out_root, curated.SCORECARD_TABLE))
+            ids = touched_polls(batch)
+            if not ids:
+                return
+            touched = polls.where(F.col("poll").isin(ids))
+            responses = landed_for(spark, out_root, ids)
+            refresh_bounded_batch(responses, touched, out_root,
+                                  curated.table_dir(out_root, curated.SCORECARD_TABLE))
         finally:
             batch.unpersist()
 
@@ -112,8 +126,11 @@ def start_feed_health_stream(
         batch = batch.persist()
         try:
             land_batch(batch, batch_id, out_root)
-            touched = polls.join(batch.select("poll").distinct(), "poll", "left_semi")
-            responses = landed_for(spark, out_root, touched)
+            ids = touched_polls(batch)
+            if not ids:
+                return
+            touched = polls.where(F.col("poll").isin(ids))
+            responses = landed_for(spark, out_root, ids)
             rows = health.feed_health_rows(
                 touched,
                 feeds.road_disruptions_from_json(responses),
