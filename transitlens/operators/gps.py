@@ -232,3 +232,17 @@ def speed_quantiles_by_location(gps: DataFrame, accuracy: int = 10000) -> DataFr
     )
     return agg.select("location", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                       F.col("q")[2].alias("p99"))
+
+
+def alerts_by_zone_hour(pings: DataFrame, limit: float = config.SPEED_LIMIT_KMH) -> DataFrame:
+    """Per exact zone and clock hour: pings, pings over the speed limit and
+    their share in percent (two places), to see where and when speeding
+    clusters.  ``pings`` should be de-duplicated."""
+    agg = pings.groupBy("location", F.window("timestamp", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("pings"),
+        F.count_if(F.col("speed_kmh") > F.lit(limit)).alias("alert_pings"),
+    )
+    return agg.select(
+        "location", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pings",
+        "alert_pings", round2(pct(F.col("alert_pings"), F.col("pings"))).alias("alert_pct"),
+    )

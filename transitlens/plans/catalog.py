@@ -307,3 +307,13 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.top_words(tables.read_notice_lines(spark, tables_dir))
+
+
+# --------------------------------------------------------- further reports
+
+def alerts_by_zone_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gps.alerts_by_zone_hour(gps.dedup_pings(_gps(spark, tables_dir)))
+
+
+def disruption_durations_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.disruption_durations_by_category(history.disruption_lifetimes(_road(spark, tables_dir)))
