@@ -11,7 +11,7 @@ task, and only the declared keys are materialised by the parser.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens import config, schemas
@@ -170,8 +170,15 @@ FALLBACK_COLUMNS = (
 def feed_fallback(road: DataFrame, line: DataFrame) -> DataFrame:
     """Per poll, its road rows if it has any, otherwise its line rows, in
     one schema told apart by ``data_source``.  Polls with neither give no
-    rows.  The anti-join side is the distinct road polls, a small table."""
-    road_polls = road.select("poll").distinct()
-    lines_only = line.join(road_polls, "poll", "left_anti")
-    both = road.unionByName(lines_only, allowMissingColumns=True)
-    return both.select(*FALLBACK_COLUMNS)
+    rows.
+
+    Both feeds' rows are unioned and a per-poll window says whether the poll
+    has road rows: one shuffle by poll (a poll's rows come from one response
+    per feed, so partitions stay bounded), each feed parsed once, no join.
+    """
+    both = road.withColumn("_is_road", F.lit(1)).unionByName(
+        line.withColumn("_is_road", F.lit(0)), allowMissingColumns=True
+    )
+    flagged = both.withColumn("_poll_has_road", F.max("_is_road").over(Window.partitionBy("poll")))
+    kept = flagged.where((F.col("_is_road") == 1) | (F.col("_poll_has_road") == 0))
+    return kept.select(*FALLBACK_COLUMNS)
