@@ -8,15 +8,23 @@ scan to the columns it needs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from transitlens.operators import feeds, gps, kpis
 
 
 def _deliver(outputs: dict[str, DataFrame], out_root: str) -> None:
-    for name, df in outputs.items():
+    """Write every output; the writes are independent jobs, submitted
+    together so small ones share the cluster."""
+    def write(name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{name}")
 
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for future in [pool.submit(write, name, df) for name, df in outputs.items()]:
+            future.result()
+
 
 def gps_batch_job(gps_pings: DataFrame, responses: DataFrame, out_root: str) -> DataFrame:
     """Describe the pings, summarise speed by zone, sample speed alerts,

@@ -43,7 +43,7 @@ def generate_gps_pings(spark: SparkSession, n: int, seed: int = 42,
     """``n`` sample pings one second apart from ``start``."""
     cities = F.array(*[F.lit(c) for c in SAMPLE_CITIES])
     city = F.element_at(cities, (F.floor(_unit("city", seed) * len(SAMPLE_CITIES)) + 1).cast("int"))
-    ts = F.timestamp_add("SECOND", F.col("id"), F.lit(start).cast("timestamp_ntz"))
+    ts = F.timestamp_add("SECOND", F.col("id"), F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
     return spark.range(n).select(
         F.col("id").alias("ping_id"),
         ts.alias("timestamp"),
