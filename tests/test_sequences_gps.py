@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from transitlens import schemas
-from transitlens.functions.sequences import dense_index, fill_forward, time_bucket, with_previous
+from transitlens.functions.sequences import dense_index, segments, time_bucket, with_previous
 from transitlens.operators import gps
 from transitlens.sources import tables
 
@@ -29,20 +29,34 @@ def _sequence_rows(n=600, seed=7):
     return rows
 
 
-def test_with_previous_and_fill_forward_equal_plain_windows(spark):
+def test_with_previous_equals_plain_lag(spark):
     df = spark.createDataFrame(_sequence_rows(), "key string, ts timestamp_ntz, id long, marker long")
-    bucket = time_bucket("ts", 300)
-    got = with_previous(df, ["key"], ["ts", "id"], bucket, ["id"])
-    got = fill_forward(got, ["key"], ["ts", "id"], bucket, "marker", "filled")
+    got = with_previous(df, ["key"], ["ts", "id"], time_bucket("ts", 300), ["id"])
     w = Window.partitionBy("key").orderBy("ts", "id")
-    want = df.select(
-        "id",
-        F.lag("id").over(w).alias("prev_id"),
-        F.last("marker", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("filled"),
-    )
-    a = sorted(tuple(r) for r in got.select("id", F.col("prev.id"), "filled").collect())
-    b = sorted(tuple(r) for r in want.collect())
-    assert a == b
+    want = df.select("id", F.lag("id").over(w).alias("prev_id"))
+    assert sorted(tuple(r) for r in got.select("id", F.col("prev.id")).collect()) == sorted(
+        tuple(r) for r in want.collect())
+
+
+def test_segments_equal_a_sequential_scan(spark):
+    rows = _sequence_rows()
+    df = spark.createDataFrame(rows, "key string, ts timestamp_ntz, id long, marker long")
+
+    def opens(prev, cur):
+        return cur["marker"].isNotNull() | (F.timestamp_diff("SECOND", prev["ts"], cur["ts"]) > 400)
+
+    got = segments(df, ["key"], ["ts", "id"], time_bucket("ts", 120), ["ts", "marker"], opens, out="seg")
+    got = {r.id: r.seg.id for r in got.select("id", "seg").collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        seg, prev = None, None
+        for r in seq:
+            if prev is None or r[3] is not None or (r[1] - prev[1]).total_seconds() > 400:
+                seg = r[2]
+            want[r[2]] = seg
+            prev = r
+    assert got == want
 
 
 def test_dense_index_numbers_rows_in_order(spark):

@@ -14,7 +14,7 @@ bucket of the ordering timestamp or an integer division of a dense index.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,36 +62,65 @@ def with_previous(
     return df.withColumn(out, F.coalesce(F.col(out), F.col("_boundary"))).drop("_boundary", _BUCKET)
 
 
-def fill_forward(
+def segments(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     bucket: Column,
-    value: str,
-    out: str,
+    carry: Sequence[str],
+    starts: Callable[[Column, Column], Column],
+    out: str = "segment",
 ) -> DataFrame:
-    """Add ``out``: the last non-NULL ``value`` at or before each row of the
-    same ``keys`` in ``order`` (NULL before the key's first non-NULL value)."""
-    keys, order = list(keys), list(order)
+    """Split each key's sequence into segments and add ``out``, the struct
+    of the ``order`` columns of the segment's first row.
+
+    ``starts(prev, cur)`` says whether the row ``cur`` opens a new segment
+    given the row before it, ``prev``; both are structs of the ``carry``
+    columns.  A key's first row always opens one.  ``order`` must be a
+    total order within a key.
+
+    One shuffle by (key, bucket) and one window pass; a small table with
+    one row per (key, bucket) carries the previous bucket's last row and
+    latest segment start across bucket boundaries.
+    """
+    keys, order, carry = list(keys), list(order), list(carry)
+    key_cols = _cols(keys)
     df = df.withColumn(_BUCKET, bucket)
-    in_bucket = (
-        Window.partitionBy(*_cols(keys), F.col(_BUCKET))
-        .orderBy(*_cols(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cur = F.struct(*_cols(carry))
+    pos = F.struct(*_cols(order))
+    in_bucket = Window.partitionBy(*key_cols, F.col(_BUCKET)).orderBy(*_cols(order))
+    prev = F.lag(cur).over(in_bucket)
+    # Starts decided inside the bucket: rows that have a previous row there.
+    local = df.withColumn("_prev", prev).withColumn(
+        "_local_start", F.when(F.col("_prev").isNotNull() & starts(F.col("_prev"), cur), pos)
+    )
+    local = local.withColumn(
+        "_local_segment",
+        F.last("_local_start", ignorenulls=True).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)),
     )
-    df = df.withColumn(out, F.last(F.col(value), ignorenulls=True).over(in_bucket))
 
-    per_bucket = df.groupBy(*keys, _BUCKET).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*_cols(order)))).alias("_last")
+    summary = local.groupBy(*keys, _BUCKET).agg(
+        F.min_by(cur, pos).alias("_first"),
+        F.min(pos).alias("_first_pos"),
+        F.max_by(cur, pos).alias("_last"),
+        F.max("_local_start").alias("_latest_local"),
+    )
+    across = Window.partitionBy(*key_cols).orderBy(F.col(_BUCKET))
+    summary = summary.withColumn("_prev_last", F.lag("_last").over(across))
+    first_opens = F.col("_prev_last").isNull() | starts(F.col("_prev_last"), F.col("_first"))
+    summary = summary.withColumn("_first_opens", first_opens).withColumn(
+        "_bucket_latest", F.coalesce(F.col("_latest_local"), F.when(F.col("_first_opens"), F.col("_first_pos")))
+    )
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.last("_bucket_latest", ignorenulls=True).over(before)
+    boundary = summary.select(
+        *keys, _BUCKET,
+        F.when(F.col("_first_opens"), F.col("_first_pos")).otherwise(carried).alias("_entry_segment"),
     )
-    before = (
-        Window.partitionBy(*_cols(keys))
-        .orderBy(F.col(_BUCKET))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    joined = local.join(boundary, [*keys, _BUCKET], "left")
+    return joined.withColumn(out, F.coalesce(F.col("_local_segment"), F.col("_entry_segment"))).drop(
+        "_prev", "_local_start", "_local_segment", "_entry_segment", _BUCKET
     )
-    carried = per_bucket.select(*keys, _BUCKET, F.last("_last", ignorenulls=True).over(before).alias("_carried"))
-    df = df.join(carried, [*keys, _BUCKET], "left")
-    return df.withColumn(out, F.coalesce(F.col(out), F.col("_carried"))).drop("_carried", _BUCKET)
 
 
 def dense_index(df: DataFrame, order: Sequence[str], bucket: Column, out: str = "idx") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens import config
-from transitlens.functions.sequences import fill_forward, time_bucket, with_previous
+from transitlens.functions.sequences import segments, time_bucket
 from transitlens.functions.values import pct, round2
 
 PING_VALUES = ("timestamp", "latitude", "longitude", "speed_kmh", "vehicle_id", "location")
@@ -182,16 +182,15 @@ def vehicle_sessions(pings: DataFrame, gap_minutes: float = 10.0,
     rows = pings.where(F.col("vehicle_id").isNotNull()).select(
         "vehicle_id", "timestamp", "ping_id", "speed_kmh"
     )
-    bucket = time_bucket("timestamp", bucket_seconds)
-    order = ["timestamp", "ping_id"]
-    with_prev = with_previous(rows, keys=["vehicle_id"], order=order, bucket=bucket, carry=["timestamp"])
     gap_us = int(round(gap_minutes * 60 * 1_000_000))
-    since_prev = F.expr("timestampdiff(MICROSECOND, prev.timestamp, timestamp)")
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("prev").isNull() | (since_prev > F.lit(gap_us)), F.col("timestamp"))
-    ).drop("prev")
-    sessions = fill_forward(starts, keys=["vehicle_id"], order=order, bucket=bucket, value="_start",
-                            out="session_start")
+
+    def opens(prev, cur):
+        return F.timestamp_diff("MICROSECOND", prev["timestamp"], cur["timestamp"]) > F.lit(gap_us)
+
+    sessions = segments(
+        rows, keys=["vehicle_id"], order=["timestamp", "ping_id"],
+        bucket=time_bucket("timestamp", bucket_seconds), carry=["timestamp"], starts=opens, out="_session",
+    ).withColumn("session_start", F.col("_session.timestamp"))
     return sessions.groupBy("vehicle_id", "session_start").agg(
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("pings"),
