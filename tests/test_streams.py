@@ -130,3 +130,44 @@ def test_word_count_stream_equals_batch(spark, tmp_path):
                                          max_files_per_trigger=1).awaitTermination()
     assert _sorted(spark.read.parquet(str(tmp_path / "wc"))) == _sorted(text.word_count(lines))
 
+
+
+def test_health_stream_with_processing_time_trigger(spark, tmp_path):
+    polls = polls_df(spark, [1, 2, 3])
+    landing = str(tmp_path / "landing")
+    _land(responses_df(spark, FEED_ROWS), landing, "all", 1_700_000_000)
+    q = feed_streams.start_feed_health_stream(spark, landing, polls, str(tmp_path / "out"), str(tmp_path / "c"),
+                                              trigger={"processingTime": "1 second"})
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    all_rows = responses_df(spark, FEED_ROWS)
+    want = health.feed_health_check(polls, feeds.road_disruptions_from_json(all_rows),
+                                    feeds.line_status_from_json(all_rows))
+    assert _sorted(feed_streams.read_stream_health(spark, str(tmp_path / "out"))) == _sorted(want)
+
+
+def test_window_and_zone_streams_resume_after_restart(spark, tmp_path):
+    pings = tables.read_gps(spark, tables_dir("sf0.001"))
+    ordered = pings.orderBy("received_at", "ping_id")
+    cut = ordered.select("received_at").collect()[pings.count() // 2].received_at
+    landing = str(tmp_path / "landing")
+    win, zone = (str(tmp_path / "win"), str(tmp_path / "cw")), (str(tmp_path / "zone"), str(tmp_path / "cz"))
+    _land(pings.where(F.col("received_at") < cut), landing, "first", 1_700_000_000)
+    gps_streams.start_windowed_speed_stream(spark, landing, *win).awaitTermination()
+    gps_streams.start_location_stats_stream(spark, landing, *zone).awaitTermination()
+    _land(pings.where(F.col("received_at") >= cut), landing, "second", 1_700_000_100)
+    q = gps_streams.start_windowed_speed_stream(spark, landing, *win)
+    q.awaitTermination()
+    gps_streams.start_location_stats_stream(spark, landing, *zone).awaitTermination()
+
+    closed = gps_streams.read_closed_windows(spark, win[0])
+    final = closed.unionByName(gps_streams.open_windows(spark, pings, gps_streams.stream_watermark(q)))
+    late = F.col("received_at") <= F.col("timestamp") + F.expr("INTERVAL 10 MINUTES")
+    want = gps.dedup_pings(pings).where(late).groupBy("location", F.window("timestamp", "5 minutes").alias("w")).agg(
+        F.count("*").alias("pings"))
+    assert _sorted(final, ["location", "window_start", "pings"]) == _sorted(
+        want.select("location", F.col("w.start"), "pings"))
+    counts = {r.location: r["count"] for r in spark.read.parquet(zone[0]).collect()}
+    assert counts == {r.location: r["count"] for r in gps.speed_stats_by_location(pings).collect()}
