@@ -9,21 +9,15 @@ from tests.oracle import compare, duckdb_result
 from transitlens.plans import catalog
 from transitlens.sql_reference import reference_sql
 
-# Reports whose result is produced by a stream job; they are checked with
-# their stream tests.
-STREAM_ONLY = {
-    "ops_refresh_stream", "feed_health_stream", "speed_alerts_stream", "location_stats_stream",
-    "windowed_speed_stream", "word_count_stream", "csv_scan",
-}
 SQL = reference_sql()
-BATCH = sorted(name for name in SQL if name not in STREAM_ONLY)
+BATCH = sorted(SQL)
 
 # Values rounded to two places may differ by one hundredth at an exact half.
 ROUNDED_TOLERANCE = 0.0100001
 
 
 def test_every_statement_has_a_report():
-    missing = [name for name in SQL if name not in STREAM_ONLY and not hasattr(catalog, name)]
+    missing = [name for name in SQL if not hasattr(catalog, name)]
     assert missing == []
 
 

@@ -17,14 +17,13 @@ _PRELUDE = "_feed_rows.sql"
 _MARK = "-- feed rows"
 
 
+def expand(text: str) -> str:
+    """Put the shared feed CTEs in front of a statement marked ``-- feed rows``."""
+    if not text.startswith(_MARK):
+        return text
+    return (SQL_DIR / _PRELUDE).read_text() + "\n" + text[len(_MARK):].lstrip("\n")
+
+
 def reference_sql() -> dict[str, str]:
-    prelude = (SQL_DIR / _PRELUDE).read_text()
-    out = {}
-    for path in sorted(SQL_DIR.glob("*.sql")):
-        if path.name == _PRELUDE:
-            continue
-        text = path.read_text()
-        if text.startswith(_MARK):
-            text = prelude + "\n" + text[len(_MARK):].lstrip("\n")
-        out[path.stem] = text
-    return out
+    return {path.stem: expand(path.read_text())
+            for path in sorted(SQL_DIR.glob("*.sql")) if path.name != _PRELUDE}
