@@ -317,3 +317,7 @@ def alerts_by_zone_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def disruption_durations_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.disruption_durations_by_category(history.disruption_lifetimes(_road(spark, tables_dir)))
+
+
+def bike_station_flapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.bike_station_flapping(_bike(spark, tables_dir))
