@@ -100,10 +100,13 @@ def test_vehicle_sessions_equal_brute_force_with_hot_vehicle(spark):
     rows.append(rows[5][:7] + (rows[5][7] + dt.timedelta(hours=2),))
     rows.append((10**9, T0, 51.5, -0.1, 10.0, None, "Central", T0))
     df = spark.createDataFrame(rows, schemas.GPS_PINGS)
-    got = gps.vehicle_sessions(gps.dedup_pings(df), bucket_seconds=900).collect()
     pdf = pd.DataFrame([r for r in rows[:-2]], columns=schemas.GPS_PINGS.fieldNames())
     want = _brute_sessions(pdf, dt.timedelta(minutes=10))
-    assert sorted((r.vehicle_id, r.session_start, r.pings) for r in got) == want
+    fixed = gps.vehicle_sessions(gps.dedup_pings(df), bucket_seconds=900).collect()
+    assert sorted((r.vehicle_id, r.session_start, r.pings) for r in fixed) == want
+    # buckets sized from the data: a target of 3 rows gives buckets of a few minutes
+    adaptive = gps.vehicle_sessions(gps.dedup_pings(df), bucket_rows=3).collect()
+    assert sorted((r.vehicle_id, r.session_start, r.pings) for r in adaptive) == want
 
 
 def test_dedup_keeps_first_landing(spark):

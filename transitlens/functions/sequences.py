@@ -26,11 +26,32 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def time_bucket(ts: str, width_seconds: int) -> Column:
+def _epoch_micros(ts: str) -> Column:
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
+
+
+def time_bucket(ts: str, width_seconds) -> Column:
     """Integer bucket of a TIMESTAMP_NTZ column: whole multiples of
-    ``width_seconds`` since 1970-01-01, free of any time zone."""
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
-    return F.floor(micros / F.lit(width_seconds * 1_000_000)).cast("bigint")
+    ``width_seconds`` (a number or a Column) since 1970-01-01, free of any
+    time zone."""
+    width = width_seconds if isinstance(width_seconds, Column) else F.lit(width_seconds)
+    return F.floor(_epoch_micros(ts) / (width.cast("bigint") * F.lit(1_000_000).cast("bigint"))).cast("bigint")
+
+
+def adaptive_width_seconds(df: DataFrame, keys: Sequence[str], ts: str, target_rows: int,
+                           min_seconds: int = 1, max_seconds: int = 86400) -> Column:
+    """A bucket width, in seconds, that puts about ``target_rows`` rows of
+    the densest key into one bucket: an hour scaled by target over the
+    largest (key, hour) row count, clamped to [min_seconds, max_seconds].
+
+    It is a scalar subquery over one partially aggregated count per
+    (key, hour), so the plan stays lazy and follows the data: the hotter the
+    hottest key, the narrower the buckets.
+    """
+    hour = time_bucket(ts, 3600)
+    densest = df.groupBy(*keys, hour.alias("_hour")).count().agg(F.max("count").alias("m")).scalar()
+    width = F.lit(3600.0 * target_rows) / F.coalesce(densest, F.lit(1)).cast("double")
+    return F.least(F.greatest(F.floor(width), F.lit(min_seconds)), F.lit(max_seconds)).cast("bigint")
 
 
 def with_previous(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens import config
-from transitlens.functions.sequences import segments, time_bucket
+from transitlens.functions.sequences import adaptive_width_seconds, segments, time_bucket
 from transitlens.functions.values import pct, round2
 
 PING_VALUES = ("timestamp", "latitude", "longitude", "speed_kmh", "vehicle_id", "location")
@@ -165,19 +165,21 @@ def hourly_speed_by_location(pings: DataFrame) -> DataFrame:
     )
 
 
-# Width of the time buckets that split one vehicle's ping sequence.
-SESSION_BUCKET_SECONDS = 3600
+# Rows of the densest vehicle that one window bucket should hold.
+SESSION_BUCKET_ROWS = 2_000_000
 
 
-def vehicle_sessions(pings: DataFrame, gap_minutes: float = 10.0,
-                     bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
+def vehicle_sessions(pings: DataFrame, gap_minutes: float = 10.0, bucket_seconds: int | None = None,
+                     bucket_rows: int = SESSION_BUCKET_ROWS) -> DataFrame:
     """Split each vehicle's pings into sessions separated by gaps longer
     than ``gap_minutes`` (exactly the gap continues a session).
 
     ``pings`` should be de-duplicated.  The per-vehicle order is windowed
     per (vehicle, time bucket) and stitched across buckets, so the shared
     default vehicle id, however many pings it carries, is spread over
-    many tasks.
+    many tasks.  Buckets are ``bucket_seconds`` wide, or, by default, sized
+    from the data so the densest vehicle puts about ``bucket_rows`` pings
+    in one.
     """
     rows = pings.where(F.col("vehicle_id").isNotNull()).select(
         "vehicle_id", "timestamp", "ping_id", "speed_kmh"
@@ -187,9 +189,10 @@ def vehicle_sessions(pings: DataFrame, gap_minutes: float = 10.0,
     def opens(prev, cur):
         return F.timestamp_diff("MICROSECOND", prev["timestamp"], cur["timestamp"]) > F.lit(gap_us)
 
+    width = bucket_seconds or adaptive_width_seconds(rows, ["vehicle_id"], "timestamp", bucket_rows)
     sessions = segments(
         rows, keys=["vehicle_id"], order=["timestamp", "ping_id"],
-        bucket=time_bucket("timestamp", bucket_seconds), carry=["timestamp"], starts=opens, out="_session",
+        bucket=time_bucket("timestamp", width), carry=["timestamp"], starts=opens, out="_session",
     ).withColumn("session_start", F.col("_session.timestamp"))
     return sessions.groupBy("vehicle_id", "session_start").agg(
         F.max("timestamp").alias("session_end"),
