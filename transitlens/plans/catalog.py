@@ -169,16 +169,17 @@ def disruption_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all polls into a stored state table, then flag active ids."""
     resp = _responses(spark, tables_dir)
     path = job_dir(spark, "disruption_state")
-    state = state_tables.merge_into_table(spark, path, history.merge_disruption_state,
-                                          feeds.road_disruptions_from_json(resp))
+    rows = history.disruption_state_rows(feeds.road_disruptions_from_json(resp))
+    state = state_tables.merge_into_table(spark, path, rows, "disruption_id", history.DISRUPTION_STATE_ORDER)
     return history.with_active_flag(state, history.usable_road_polls(resp))
 
 
 def bike_points_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all polls into a stored station table keyed by bikepoint_id."""
     path = job_dir(spark, "bike_state")
-    state = state_tables.merge_into_table(spark, path, history.merge_bike_state, _bike(spark, tables_dir))
-    return state.drop("last_seen_pos")
+    rows = history.bike_state_rows(_bike(spark, tables_dir))
+    state = state_tables.merge_into_table(spark, path, rows, "bikepoint_id", history.BIKE_STATE_ORDER)
+    return state.select(*[c for c in history.BIKE_STATE_COLUMNS if c != "last_seen_pos"])
 
 
 def line_status_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
