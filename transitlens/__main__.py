@@ -1,8 +1,9 @@
 """Run one report as a script and write its result as Parquet.
 
-    python -m transitlens <report> <tables_dir> <out_dir> [--master local[*]]
+    python -m transitlens <report> <tables_dir> <out_dir> [--cores N] [--replace]
 
-The session is released at the end, also after a failure.
+``out_dir`` must not exist unless ``--replace`` asks to replace it.  The
+session is released at the end, also after a failure.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir")
     parser.add_argument("out_dir")
     parser.add_argument("--cores", default="*")
+    parser.add_argument("--replace", action="store_true", help="replace out_dir if it exists")
     args = parser.parse_args(argv)
     spark = local_session(app_name=f"transitlens-{args.report}", cores=args.cores)
     try:
-        getattr(catalog, args.report)(spark, args.tables_dir).write.mode("overwrite").parquet(args.out_dir)
+        mode = "overwrite" if args.replace else "errorifexists"
+        getattr(catalog, args.report)(spark, args.tables_dir).write.mode(mode).parquet(args.out_dir)
     finally:
         spark.stop()
     return 0

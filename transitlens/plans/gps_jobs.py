@@ -1,7 +1,8 @@
 """The GPS batch and exploration jobs.
 
-Each job delivers several outputs, written as Parquet folders under an
-output root, and returns its headline DataFrame.  Every output is its own
+Each job delivers several outputs, written as Parquet folders under a new
+output root (existing folders are never replaced), and returns its
+headline DataFrame.  Every output is its own
 Spark job over the same declared-schema scan; column pruning keeps each
 scan to the columns it needs.
 """
@@ -19,7 +20,7 @@ def _deliver(outputs: dict[str, DataFrame], out_root: str) -> None:
     """Write every output; the writes are independent jobs, submitted
     together so small ones share the cluster."""
     def write(name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out_root.rstrip('/')}/{name}")
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         for future in [pool.submit(write, name, df) for name, df in outputs.items()]:
