@@ -159,7 +159,3 @@ FEED_HEALTH = _struct(
     ("line_signature", StringType()),
 )
 
-
-def ddl(schema: StructType) -> str:
-    """Spark DDL text of a schema, for readers that take a string."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

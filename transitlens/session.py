@@ -39,12 +39,3 @@ def checkpoint_root(spark: SparkSession) -> str | None:
         return configured
     return spark.sparkContext.getCheckpointDir()
 
-
-def require_checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; jobs that cut lineage need one."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to cut lineage")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root

@@ -54,6 +54,3 @@ def only_polls(df: DataFrame, polls: DataFrame) -> DataFrame:
     table Spark turns this semi-join into partition pruning."""
     return df.join(polls.select("poll").distinct(), "poll", "left_semi")
 
-
-def existing_polls(df: DataFrame) -> DataFrame:
-    return df.select(F.col("poll")).distinct()
