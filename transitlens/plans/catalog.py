@@ -322,3 +322,11 @@ def disruption_durations_by_category(spark: SparkSession, tables_dir: str) -> Da
 
 def bike_station_flapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.bike_station_flapping(_bike(spark, tables_dir))
+
+
+def disruption_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.disruption_hotspots(_road(spark, tables_dir))
+
+
+def station_daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.station_daily_profile(_bike(spark, tables_dir))
