@@ -74,3 +74,36 @@ def test_word_count_matches_split_on_single_spaces(spark, values):
         for token in v.split(" "):
             want[token] = want.get(token, 0) + 1
     assert got == want
+
+
+rows_strategy = st.lists(
+    st.tuples(st.sampled_from(["HOT", "HOT", "HOT", "a", "b"]), st.integers(0, 20_000)),
+    min_size=1, max_size=120,
+)
+
+
+@SETTINGS
+@given(rows=rows_strategy, gap=st.integers(0, 900), width=st.integers(1, 4000))
+def test_segments_match_a_sequential_scan(spark, rows, gap, width):
+    import datetime as dt
+
+    from transitlens.functions.sequences import segments, time_bucket
+
+    t0 = dt.datetime(2026, 3, 2)
+    data = [(k, t0 + dt.timedelta(seconds=s), i) for i, (k, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "key string, ts timestamp_ntz, id long")
+
+    def opens(prev, cur):
+        return F.timestamp_diff("SECOND", prev["ts"], cur["ts"]) > F.lit(gap)
+
+    got = segments(df, ["key"], ["ts", "id"], time_bucket("ts", width), ["ts"], opens, out="seg")
+    got = {r.id: r.seg.id for r in got.select("id", "seg").collect()}
+    want = {}
+    for key in {k for k, _, _ in data}:
+        seg, prev = None, None
+        for k, ts, i in sorted((r for r in data if r[0] == key), key=lambda r: (r[1], r[2])):
+            if prev is None or (ts - prev).total_seconds() > gap:
+                seg = i
+            want[i] = seg
+            prev = ts
+    assert got == want
