@@ -107,3 +107,27 @@ def test_segments_match_a_sequential_scan(spark, rows, gap, width):
             want[i] = seg
             prev = ts
     assert got == want
+
+
+@SETTINGS
+@given(rows=rows_strategy, width=st.integers(1, 4000))
+def test_previous_row_and_dense_index_match_plain_order(spark, rows, width):
+    import datetime as dt
+
+    from transitlens.functions.sequences import dense_index, time_bucket, with_previous
+
+    t0 = dt.datetime(2026, 3, 2)
+    data = [(k, t0 + dt.timedelta(seconds=s), i) for i, (k, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "key string, ts timestamp_ntz, id long")
+    prev = {r.id: r.p for r in with_previous(df, ["key"], ["ts", "id"], time_bucket("ts", width), ["id"])
+            .select("id", F.col("prev.id").alias("p")).collect()}
+    index = {r.id: r.k for r in dense_index(df, ["ts", "id"], time_bucket("ts", width), out="k").collect()}
+    ordered = sorted(data, key=lambda r: (r[1], r[2]))
+    assert index == {r[2]: n for n, r in enumerate(ordered)}
+    want = {}
+    for key in {k for k, _, _ in data}:
+        last = None
+        for _, _, i in (r for r in ordered if r[0] == key):
+            want[i] = last
+            last = i
+    assert prev == want
