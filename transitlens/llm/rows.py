@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: The fold of documents that no training sees.
+HELD_OUT = 2
+
+
 def free_name(taken: Iterable[str], wish: str) -> str:
     """``wish``, with underscores added until no taken column has that name."""
     taken = {name.lower() for name in taken}
@@ -38,13 +42,13 @@ def map_texts(docs: DataFrame, schema: str, function: Callable[[pa.Array], dict[
     return given.mapInArrow(run, out)
 
 
-def found(df: DataFrame, *first: str) -> DataFrame:
+def found(df: DataFrame, *first: str | Column) -> DataFrame:
     """The ``first`` columns and, spread out, the struct that ``map_texts`` made."""
     return df.select(*first, f"{df.columns[-1]}.*")
 
 
 def fold(doc_id: Column) -> Column:
-    """Fold 0 to 3 of a document; fold 2 is held out from every training."""
+    """Fold 0 to 3 of a document."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 4
 
 
