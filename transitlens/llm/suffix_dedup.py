@@ -188,29 +188,31 @@ def repeated_ranges(docs: DataFrame, most_contexts: int = MOST_CONTEXTS) -> Data
     contexts = found(cut, *ids).select(*ids, F.explode("contexts").alias("c")).select(*ids, "c.*").checkpoint()
     counts = contexts.groupBy("anchor").agg(F.count("*").alias("times"), F.min("context").alias("least"),
                                             F.max("context").alias("most")).filter("times > 1")
-    again = contexts.join(counts.select("anchor", (F.col("least") == F.col("most")).alias("alike")), "anchor")
     # All strings of a context that occurs twice are repeated.  One of each different context is compared.
-    unlike = again.filter("not alike")
-    different = unlike.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min(F.struct(*ids, "start", "n", "lead")).alias("one"))
+    again = contexts.join(counts.select("anchor", (F.col("least") == F.col("most")).alias("alike")), "anchor").checkpoint()
+    different = again.filter("not alike").groupBy("anchor", "context").agg(
+        F.count("*").alias("copies"), F.min(F.struct(*ids, "start", "n", "lead")).alias("one")).checkpoint()
     wanted = different.groupBy("one.doc_id", "one.fingerprint").agg(F.collect_list(F.struct(
         "anchor", "context", "one.start", "one.n", "one.lead")).alias("wanted"))
-    same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & a["fingerprint"].eqNullSafe(b["fingerprint"])
-    strings = docs.join(wanted, same(docs, wanted)).select("text", "wanted").mapInArrow(
-        _strings, "anchor long, context long, lead long, n long, string binary").dropDuplicates(["anchor", "context"])
-    crowded = different.groupBy("anchor").agg(F.count("*").alias("contexts")).filter(F.col("contexts") > most_contexts).select("anchor").checkpoint()
+    same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & docs["fingerprint"].eqNullSafe(wanted["fingerprint"])
+    strings = docs.join(wanted, same).select("text", "wanted").mapInArrow(
+        _strings, "anchor long, context long, lead long, n long, string binary")
+    by_anchor = lambda df: df.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_insert_columns, RANGES)
+    crowded = different.groupBy("anchor").agg(F.count("*").alias("contexts")).filter(
+        F.col("contexts") > most_contexts).select("anchor").checkpoint()
     if crowded.isEmpty():
-        ranges = strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_insert_columns, RANGES)
+        ranges = by_anchor(strings)
     else:
         strings = strings.checkpoint()
-        ranges = strings.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-            _insert_columns, RANGES).union(_ranges_by_count(strings.join(crowded, "anchor", "left_semi")))
+        ranges = by_anchor(strings.join(crowded, "anchor", "left_anti")).union(
+            _ranges_by_count(strings.join(crowded, "anchor", "left_semi")))
     judged = different.select("anchor", "context", "copies").join(ranges, ["anchor", "context"], "left")
-    whole = lambda df: df.select(*ids, F.array("start").alias("froms"), F.array(F.col("start") + F.col("n")).alias("tos"))
-    parts = unlike.join(judged, ["anchor", "context"])
-    moved = lambda name: F.transform(name, lambda x: x + F.col("start")).alias(name)
-    places = whole(again.filter("alike")).union(whole(parts.filter("copies > 1"))).union(
-        parts.filter("copies = 1 and size(froms) > 0").select(*ids, moved("froms"), moved("tos")))
-    return places.groupBy(*ids).agg(F.flatten(F.collect_list("froms")).alias("froms"), F.flatten(F.collect_list("tos")).alias("tos"))
+    whole = F.col("alike") | (F.col("copies") > 1)
+    places = again.join(judged, ["anchor", "context"], "left").select(
+        *ids, F.when(whole, F.array("start")).otherwise(F.transform("froms", lambda x: x + F.col("start"))).alias("froms"),
+        F.when(whole, F.array(F.col("start") + F.col("n"))).otherwise(F.transform("tos", lambda x: x + F.col("start"))).alias("tos"))
+    return places.filter("size(froms) > 0").groupBy(*ids).agg(
+        F.flatten(F.collect_list("froms")).alias("froms"), F.flatten(F.collect_list("tos")).alias("tos"))
 
 
 def _remove(batches) -> Iterator[pa.RecordBatch]:
