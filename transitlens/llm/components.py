@@ -22,7 +22,7 @@ def components(links: DataFrame) -> DataFrame:
     smaller ones, until each component is a star around its smallest node.  Long chains
     shrink fast, and a node with very many links is only ever aggregated.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct().checkpoint()
     state = None
     while True:
         both = links.union(links.select("b", "a"))

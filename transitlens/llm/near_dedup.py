@@ -65,8 +65,9 @@ def _sketch(texts: pa.Array) -> dict[str, pa.Array]:
 
 
 def _with_sizes(nodes: DataFrame) -> DataFrame:
-    """Nodes of more than one document, with their number ``n``."""
-    return nodes.join(nodes.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1"), "node")
+    """Nodes of more than one document, with their number ``n``.  The numbers are written first: a join
+    right on top of a grouping can't split the rows of a large node."""
+    return nodes.join(nodes.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1").checkpoint(), "node")
 
 
 def tree_nodes(sets: DataFrame) -> DataFrame:

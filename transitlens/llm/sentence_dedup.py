@@ -85,10 +85,10 @@ def without_repeated_sentences(docs: DataFrame) -> DataFrame:
     packed = found(map_texts(docs, "spans array<long>, lengths array<int>", _spans, keep=ids), *ids).checkpoint()
     spans = packed.select(*ids, F.posexplode(F.arrays_zip("spans", "lengths")).alias("first", "span")).select(
         *ids, "first", F.col("span.spans").alias("hash"), F.col("span.lengths").alias("length")).filter("length > 0")
-    often = spans.groupBy("hash").agg(F.count("*").alias("times")).filter("times > 1").select("hash")
-    again = spans.join(often, "hash")
-    stays = again.groupBy("hash").agg(F.min(F.struct(*ids, "first")).alias("stays"))
-    goes = again.join(stays, "hash").filter(~F.struct(*ids, "first").eqNullSafe(F.col("stays"))).groupBy(*ids).agg(
+    # Written first: a join right on top of a grouping can't split the rows of a frequent key.
+    stays = spans.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct(*ids, "first")).alias("stays")).filter(
+        "times > 1").drop("times").checkpoint()
+    goes = spans.join(stays, "hash").filter(~F.struct(*ids, "first").eqNullSafe(F.col("stays"))).groupBy(*ids).agg(
         F.collect_list("first").alias("firsts"), F.collect_list("length").alias("lengths"))
     same = docs["doc_id"].eqNullSafe(goes["doc_id"]) & docs["fingerprint"].eqNullSafe(goes["fingerprint"])
     return docs.join(goes, same, "left").select(docs["doc_id"], "text", "firsts", "lengths").mapInArrow(

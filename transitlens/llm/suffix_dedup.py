@@ -186,8 +186,9 @@ def repeated_ranges(docs: DataFrame, most_contexts: int = MOST_CONTEXTS) -> Data
     ids = ["doc_id", "fingerprint"]
     cut = map_texts(docs, f"contexts {CONTEXT}", _cut, keep=ids)
     contexts = found(cut, *ids).select(*ids, F.explode("contexts").alias("c")).select(*ids, "c.*").checkpoint()
+    # Written first: a join right on top of a grouping can't split the rows of a frequent key.
     counts = contexts.groupBy("anchor").agg(F.count("*").alias("times"), F.min("context").alias("least"),
-                                            F.max("context").alias("most")).filter("times > 1")
+                                            F.max("context").alias("most")).filter("times > 1").checkpoint()
     # All strings of a context that occurs twice are repeated.  One of each different context is compared.
     again = contexts.join(counts.select("anchor", (F.col("least") == F.col("most")).alias("alike")), "anchor").checkpoint()
     different = again.filter("not alike").groupBy("anchor", "context").agg(
