@@ -97,7 +97,8 @@ def schedule(spark, blocks: np.ndarray) -> DataFrame:
     slots = parts.mapInArrow(partial(_slots, bounds=bounds, n_slots=n_slots), SLOT_COLUMNS)
     counts = slots.groupBy("number", "slot_part").agg(F.count("*").alias("n"))
     before = counts.withColumn("before", F.sum("n").over(W.partitionBy("number").orderBy("slot_part")) - F.col("n"))
-    ranked = slots.join(before, ["number", "slot_part"]).select("slot", "number", (F.col("rank") + F.col("before")).alias("rank"))
+    # Spark takes the slots for few, as they come from a short range; they must not be broadcast.
+    ranked = slots.hint("merge").join(before, ["number", "slot_part"]).select("slot", "number", (F.col("rank") + F.col("before")).alias("rank"))
     wanted = spark.createDataFrame([(i, int(n)) for i, n in enumerate(blocks)], "number long, wanted long")
     given = counts.groupBy("number").agg(F.sum("n").alias("given"))
     late = (wanted.join(given, "number", "left").withColumn("given", F.coalesce("given", F.lit(0)))
@@ -143,7 +144,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS, bl
     ends = stream_positions(known.filter("size > 0")).withColumn("ends", F.col("begins") + F.col("size"))
     cells = ends.select("doc_id", "fingerprint", "number", "begins", "ends", split("begins", "ends").alias("cell"))
     low, high = F.greatest("from", "begins", F.col("cell") * block_words), F.least("to", "ends", (F.col("cell") + 1) * block_words)
-    mix = pieces.join(cells, ["number", "cell"]).select("slot", "doc_id", "fingerprint", (high - low).alias("words")).filter("words > 0")
+    mix = pieces.hint("merge").join(cells, ["number", "cell"]).select("slot", "doc_id", "fingerprint", (high - low).alias("words")).filter("words > 0")
     return mix, known
 
 
@@ -152,5 +153,5 @@ def mixing_report(docs: DataFrame) -> DataFrame:
     mix, known = mix_sources(docs)
     taken = mix.groupBy("doc_id", "fingerprint").agg(F.sum("words").alias("taken"))
     same = F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & F.col("a.fingerprint").eqNullSafe(F.col("b.fingerprint"))
-    return known.alias("a").join(taken.alias("b"), same, "left").select(
+    return known.alias("a").join(taken.hint("merge").alias("b"), same, "left").select(
         "a.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "number")
