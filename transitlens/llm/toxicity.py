@@ -123,6 +123,8 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows = known([CURVE_FOLD]).filter(F.col("toxic").isin(0, 1) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share))
     seen = compare(rows, odds, keep=("toxic",)).select(strength.alias("x"), "toxic").toArrow()
     slope, offset = fit_curve(seen["x"].to_numpy(), seen["toxic"].to_numpy().astype(float))
+    # With the curve known, its rows can teach words too.
+    odds = fit(known([i for i in range(4) if i != HELD_OUT]))
     score = 1 / (1 + F.exp(-(strength * slope + offset)))
     return compare(docs, odds).select(
         "doc_id", (fold(F.col("doc_id")) == HELD_OUT).alias("held_out"), score.alias("score"),
