@@ -12,8 +12,7 @@ off first; what then clearly speaks for the toxic model is summed and divided
 by the text's length.  A logistic curve, fitted to texts neither model has seen,
 turns that into a score.
 
-Words are counted in a fixed number of hashed bins, which bounds the models' size
-while the counts cover all labelled texts.
+Words are counted in a fixed number of hashed bins, which bounds the models' size.
 """
 
 from __future__ import annotations
@@ -32,8 +31,10 @@ WORD_BITS = 18
 DISCOUNT = 4.0
 #: Nats by which a word must speak for the toxic model to count.
 CLEAR = 2.0
-#: Of the four folds of documents, that which fits the logistic curve, and how many rows of it at most.
-CURVE_FOLD, CURVE_ROWS = 3, 40_000
+#: Of the four folds of documents, that which fits the logistic curve.
+CURVE_FOLD = 3
+#: Labelled rows, ordinary and toxic, that training reads at most (about), chosen by a hash of the id.
+CLASS_ROWS = (50_000, 20_000)
 THRESHOLD = 0.3
 
 
@@ -112,16 +113,18 @@ def fit_curve(x: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float,
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document from 0 to 1; labels of held-out documents are never
     read.  Texts without words get what the curve gives to no evidence."""
-    def known(folds: list[int]) -> DataFrame:
-        own = lambda df: df.filter(fold(F.col("doc_id")).isin(folds))
-        return own(docs.select("doc_id", "text")).join(own(labels.select("doc_id", "toxic")), "doc_id")
+    labels = labels.filter(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id")) != HELD_OUT)).groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    limit = [int(min(1.0, CLASS_ROWS[y] / max(sizes.get(y, 0), 1)) * (1 << 30)) for y in (0, 1)]
+    # The ids of so few rows can go to every task, so no text has to move.
+    sample = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.when(F.col("toxic") == 1, limit[1]).otherwise(limit[0]))
+    known = lambda folds: docs.select("doc_id", "text").join(
+        F.broadcast(sample.filter(fold(F.col("doc_id")).isin(folds))), "doc_id")
 
     odds = fit(known([i for i in range(4) if i not in (HELD_OUT, CURVE_FOLD)]))
     strength = F.log(F.col("evidence") + 1e-3)
-    labelled = labels.filter((fold(F.col("doc_id")) == CURVE_FOLD) & F.col("toxic").isin(0, 1)).count()
-    share = int(min(1.0, CURVE_ROWS / max(labelled, 1)) * (1 << 30))
-    rows = known([CURVE_FOLD]).filter(F.col("toxic").isin(0, 1) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share))
-    seen = compare(rows, odds, keep=("toxic",)).select(strength.alias("x"), "toxic").toArrow()
+    seen = compare(known([CURVE_FOLD]), odds, keep=("toxic",)).select(strength.alias("x"), "toxic").toArrow()
     slope, offset = fit_curve(seen["x"].to_numpy(), seen["toxic"].to_numpy().astype(float))
     # With the curve known, its rows can teach words too.
     odds = fit(known([i for i in range(4) if i != HELD_OUT]))
