@@ -4,7 +4,10 @@ All response bodies below are made up for the tests."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.helpers import bike_item, line_item, response, responses_df, road_item
+from transitlens.functions import values
 from transitlens.operators import feeds, responses
 
 
@@ -137,3 +140,34 @@ def test_response_outcomes_counts_copies_once(spark):
         ("bad_body", 1, 1), ("http_error", 1, 1), ("transport_error", 1, 1), ("usable", 1, 1),
     ]
 
+
+
+def test_only_standard_json_arrays_are_usable(spark):
+    bodies = ['[{"id":"A"}] x ]', '[{"id":"A"}][{"id":"B"}]', "[{'id':'A'}]", '[{"id":NaN}]', '[{"id":"A"}],"x":[1]',
+              '[{"id":"A"}],[]', '[{"id":"A"}]]', '{"id":"A"}', "", "null", '[1]', '[[]]',
+              ' [ ] ', '[{"id":"A"},{}]\n']
+    df = responses_df(spark, [response(i, i, "road", 1, 200, b) for i, b in enumerate(bodies)])
+    got = {r.poll: r.n_items for r in responses.usable_responses(df).collect()}
+    assert got == {12: 0, 13: 2}
+    assert {r.poll for r in feeds.road_disruptions_from_json(df).collect()} == {13}
+
+
+def test_bodies_are_parsed_once(spark):
+    df = responses.usable_responses(responses_df(spark, [response(1, 1, "road", 1, 200, [road_item("A")])]))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_counts_are_cut_and_instants_read_in_every_utc_form(spark):
+    numbers = {"3.9999999999": 3, "-0.9999999999": 0, "2147483647.9999999999": 2147483647, "2147483648": None,
+               ".5": 0, "+7.": 7, " 12 ": 12, "-3.7": -3, ".": None, "-": None, "": None, "1e3": None, "n/a": None}
+    df = spark.createDataFrame(list(numbers.items()), "text string, want int")
+    for r in df.withColumn("got", values.decimal_text_to_int(F.col("text"))).collect():
+        assert r.got == r.want, r
+    ten = dt.datetime(2026, 3, 1, 10)
+    instants = {"2026-03-01T10:00:00Z": ten, "2026-03-01T10:00Z": ten, "2026-03-01T10:00:00+00:00": ten,
+                "2026-03-01T10:00:00.1234567Z": ten.replace(microsecond=123456), "2026-03-01T10:00:00": None,
+                "2026-03-01T10:00:00.000Z": ten, "2026-03-01T10:00:00+01:00": None, "2026-02-30T10:00:00Z": None}
+    df = spark.createDataFrame(list(instants.items()), "text string, want timestamp_ntz")
+    for r in df.withColumn("got", values.utc_text_to_timestamp(F.col("text"))).collect():
+        assert r.got == r.want, r

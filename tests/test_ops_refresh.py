@@ -55,3 +55,16 @@ def test_refresh_writes_only_processed_polls_and_is_repeatable(spark, tmp_path):
     assert (rows[1].road_disruption_count, rows[1].tube_lines_delayed, rows[1].bike_stations_low_supply) == (2, 0, 1)
     assert (rows[2].road_disruption_count, rows[2].tube_lines_delayed) == (0, 1)
     assert again.where(F.col("poll") == 2).first().tube_delay_rate_pct == 100.0
+
+
+def test_a_feed_that_turns_unusable_loses_its_rows(spark, tmp_path):
+    root, fresh = str(tmp_path / "curated"), str(tmp_path / "fresh")
+    polls = polls_df(spark, [1, 3])
+    ops_refresh.refresh_operations(spark, responses_df(spark, ROWS), polls, root).collect()
+    # A transport error of an earlier attempt lands late.
+    late = responses_df(spark, [*ROWS, response(7, 1, "road", 0, None, None)])
+    again = ops_refresh.refresh_operations(spark, late, polls_df(spark, [1]), root).collect()
+    assert again == ops_refresh.refresh_operations(spark, late, polls_df(spark, [1]), fresh).collect()
+    assert again[0].road_disruption_count == 0
+    kept = ops_refresh.read_curated(spark, root)
+    assert [r.poll for r in kept.road.collect()] == [3] and kept.bike.count() == 1

@@ -2,6 +2,8 @@
 
 Staff names and comments below are made up for the tests."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tests.helpers import response, responses_df, road_item
 from transitlens import schemas
 from transitlens.operators import feeds, text
 from transitlens.plans import text_jobs
-from transitlens.sources import curated
+from transitlens.sources import csv_io, curated, text_io
 from transitlens.sources.csv_io import read_csv_snapshots, write_csv_snapshots
 
 STAFF = [
@@ -94,3 +96,24 @@ def test_poll_partitions_overwrite_only_written_polls(spark, tmp_path):
     assert sorted(r.disruption_id for r in back.collect()) == ["X1", "X2", "X3"]
     missing = curated.read_poll_partitions(spark, str(tmp_path / "never"), schemas.ROAD_ROWS)
     assert missing.count() == 0
+
+
+def test_text_lines_keep_carriage_returns(spark, tmp_path):
+    lines = spark.createDataFrame([("Al\rBo,Doctor,50000",), ("",)], "value string")
+    text_io.write_text_lines(lines, "value", str(tmp_path / "t"))
+    assert sorted(r.value for r in text_io.read_text_lines(spark, str(tmp_path / "t")).collect()) == [
+        "", "Al\rBo,Doctor,50000"]
+
+
+def test_flat_snapshots_are_read_by_header_and_named_by_time(spark, tmp_path):
+    # Made-up snapshots.
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "roads_20260412_101519_751676.csv").write_text(
+        'severity,disruption_id,comments,last_modified\nSevere,D1,"two\nlines",2026-04-12T09:00:00Z\n')
+    (row,) = csv_io.read_flat_snapshots(spark, str(tmp_path / "a"), schemas.ROAD_ROWS).collect()
+    taken = dt.datetime(2026, 4, 12, 10, 15, 19, 751676) - dt.datetime(1970, 1, 1)
+    assert row.poll == taken // dt.timedelta(microseconds=1)
+    assert (row.severity, row.disruption_id, row.comments, row.category) == ("Severe", "D1", "two\nlines", None)
+    assert row.last_modified == dt.datetime(2026, 4, 12, 9)
+    with pytest.raises(ValueError):
+        csv_io.read_flat_snapshots(spark, str(tmp_path / "a"), schemas.LINE_ROWS)

@@ -1,41 +1,28 @@
-"""Expressions that test and parse landed JSON response bodies."""
+"""Parsing of landed JSON response bodies."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from transitlens import schemas
+#: Standard JSON only: the parser would take these extensions by default.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The body opens and closes as a JSON array (white space allowed around).
-_OPENS_ARRAY = r"^\s*\["
-_CLOSES_ARRAY = r"\]\s*$"
 
+def usable_items(body: Column, schema: ArrayType) -> Column:
+    """The elements of a body that is a JSON array of objects (possibly
+    empty); NULL for anything else.  ``schema`` declares the keys to read;
+    the parser skips all others.
 
-def parse_items(body: Column, schema) -> Column:
-    """Parse a body as an array of objects with the given element schema.
-
-    Invalid JSON, an array holding a scalar or an array, and a body cut
-    short give NULL; a ``null`` element gives a NULL element; keys that are
-    not declared are skipped by the parser.
+    The parser ignores what follows a complete value, so the body is parsed
+    as the first of two elements of an outer array: text after its array
+    changes the number of elements or breaks the syntax.  The parse is bound
+    to a lambda variable, so it stands in the plan once.
     """
-    return F.from_json(body, schema)
-
-
-def is_object_array(body: Column, items: Column) -> Column:
-    """True when ``body`` is a JSON array every element of which is an
-    object; ``items`` is ``parse_items(body, ...)``.  An empty array passes.
-
-    ``from_json`` wraps a lone top-level object into a one-element array,
-    so the body must also open and close with brackets.
-    """
-    return (
-        body.isNotNull()
-        & items.isNotNull()
-        & body.rlike(_OPENS_ARRAY)
-        & body.rlike(_CLOSES_ARRAY)
-        & ~F.exists(items, lambda item: item.isNull())
+    outer = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), ArrayType(schema), STRICT)
+    whole = F.transform(
+        F.array(outer),
+        lambda o: F.when(
+            (F.size(o) == 2) & (F.size(o[1]) == 0) & ~F.exists(o[0], lambda item: item.isNull()), o[0]
+        ),
     )
-
-
-def any_object_array(body: Column) -> Column:
-    """Parse a body with no declared keys: only its shape is checked."""
-    return F.from_json(body, schemas.ANY_OBJECT_ARRAY)
+    return whole[0]

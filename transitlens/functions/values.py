@@ -4,15 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number in text: optional sign, digits, optional fraction,
-# surrounded by optional white space.
-DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
+# surrounded by optional white space.  Groups: sign, whole part.
+DECIMAL_TEXT = r"^\s*([+-]?)(?=\.?[0-9])([0-9]*)(?:\.[0-9]*)?\s*$"
 
 # An optionally signed whole number surrounded by optional white space.
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 
-# An ISO-8601 UTC instant with optional fractional seconds, e.g.
-# 2026-03-01T10:00:00Z or 2026-03-01T10:00:00.000Z.
-UTC_INSTANT_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)Z$"
+# An ISO-8601 UTC instant with optional seconds and fraction, e.g.
+# 2026-03-01T10:00Z, 2026-03-01T10:00:00.000Z or 2026-03-01T10:00:00+00:00.
+# Groups: date and minutes, seconds, fraction up to the microsecond.
+UTC_INSTANT_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2})(?:(:[0-9]{2})(?:(\.[0-9]{1,6})[0-9]*)?)?"
+                    r"(?:Z|[+-]00(?::?00)?)$")
 
 
 def blank_to_null(c: Column) -> Column:
@@ -26,11 +28,8 @@ def decimal_text_to_int(c: Column) -> Column:
     '3.7' gives 3 and '-3.7' gives -3; '', 'n/a', exponents and values
     outside the INT range give NULL.
     """
-    number = F.regexp_extract(c, DECIMAL_TEXT, 1)
-    return F.when(
-        c.rlike(DECIMAL_TEXT),
-        number.try_cast("decimal(38,9)").try_cast("int"),
-    )
+    whole = F.concat(F.regexp_extract(c, DECIMAL_TEXT, 1), F.lit("0"), F.regexp_extract(c, DECIMAL_TEXT, 2))
+    return F.when(c.rlike(DECIMAL_TEXT), whole.try_cast("int"))
 
 
 def text_to_bool(c: Column) -> Column:
@@ -45,13 +44,11 @@ def integer_text_to_long(c: Column) -> Column:
 
 
 def utc_text_to_timestamp(c: Column) -> Column:
-    """An ISO-8601 UTC instant ending in Z -> its UTC wall-clock time as
-    TIMESTAMP_NTZ, independent of the session time zone; NULL if the text
-    is absent or not such an instant."""
-    return F.when(
-        c.rlike(UTC_INSTANT_TEXT),
-        F.regexp_extract(c, UTC_INSTANT_TEXT, 1).try_cast("timestamp_ntz"),
-    )
+    """An ISO-8601 UTC instant -> its UTC wall-clock time as TIMESTAMP_NTZ,
+    cut to the microsecond, independent of the session time zone; NULL if
+    the text is absent or not such an instant."""
+    parts = [F.regexp_extract(c, UTC_INSTANT_TEXT, i) for i in (1, 2, 3)]
+    return F.when(c.rlike(UTC_INSTANT_TEXT), F.concat(*parts).try_cast("timestamp_ntz"))
 
 
 def round2(c: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens import config, schemas
-from transitlens.functions.json_body import is_object_array, parse_items
+from transitlens.functions import json_body
 from transitlens.functions.values import (
     blank_to_null,
     decimal_text_to_int,
@@ -37,10 +37,7 @@ def usable_items(responses: DataFrame, feed: str, body_schema) -> DataFrame:
     chosen = first_successful_response(
         responses.where(F.col("feed") == feed), keep_poll_time=True
     ).where(F.col("status_code") == 200)
-    parsed = parse_items(F.col("body"), body_schema)
-    return chosen.select(
-        "poll", "poll_time", "url", F.when(is_object_array(F.col("body"), parsed), parsed).alias("items")
-    )
+    return chosen.select("poll", "poll_time", "url", json_body.usable_items(F.col("body"), body_schema).alias("items"))
 
 
 def _explode(generated: DataFrame) -> DataFrame:

@@ -141,9 +141,9 @@ def top_vehicles(gps: DataFrame, n: int = 10) -> DataFrame:
 
 def dedup_pings(gps: DataFrame) -> DataFrame:
     """Each ping once: the values of its first landing and the earliest
-    received_at among its copies.  One shuffle on ping_id; copies meet
-    map-side first."""
-    first = gps.groupBy("ping_id").agg(
+    received_at among its copies.  Few pings have copies, so rows are dealt
+    by ping_id before they are combined: one shuffle and one sort."""
+    first = gps.repartition("ping_id").groupBy("ping_id").agg(
         F.min_by(F.struct(*[F.col(c) for c in PING_VALUES]), F.col("received_at")).alias("_v"),
         F.min("received_at").alias("received_at"),
     )

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.functions.json_body import any_object_array, is_object_array
+from transitlens import schemas
+from transitlens.functions.json_body import usable_items
 
 _CHOSEN_FIELDS = ("response_id", "attempt", "url", "status_code", "body", "poll_time")
 
@@ -40,19 +41,22 @@ def first_successful_response(responses: DataFrame, keep_poll_time: bool = False
 def usable_responses(responses: DataFrame) -> DataFrame:
     """Chosen responses with status 200 whose body is a JSON array of
     objects (possibly empty), with ``n_items``, the number of elements.
-    Anything else yields no row and no error."""
+    Anything else yields no row and no error.
+
+    The count passes through an outer generator: a filter on a generator's
+    output isn't pushed below the parse, which would repeat it.
+    """
     chosen = first_successful_response(responses).where(F.col("status_code") == 200)
-    items = any_object_array(F.col("body"))
-    return (
-        chosen.withColumn("_items", items)
-        .where(is_object_array(F.col("body"), F.col("_items")))
-        .select("poll", "feed", "response_id", "url", "body", F.size("_items").alias("n_items"))
+    items = usable_items(F.col("body"), schemas.ANY_OBJECT_ARRAY)
+    count = F.explode_outer(F.transform(F.array(items), lambda i: F.when(i.isNotNull(), F.size(i))))
+    return chosen.select("poll", "feed", "response_id", "url", "body", count.alias("n_items")).where(
+        F.col("n_items").isNotNull()
     )
 
 
 def response_outcome(status: str = "status_code", body: str = "body"):
     """Outcome of one attempt: transport_error, http_error, usable or bad_body."""
-    usable = F.coalesce(is_object_array(F.col(body), any_object_array(F.col(body))), F.lit(False))
+    usable = usable_items(F.col(body), schemas.ANY_OBJECT_ARRAY).isNotNull()
     return (
         F.when(F.col(status).isNull(), F.lit("transport_error"))
         .when(F.col(status) != 200, F.lit("http_error"))

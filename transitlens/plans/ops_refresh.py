@@ -35,17 +35,17 @@ def flatten(responses: DataFrame) -> CuratedTables:
     )
 
 
-def write_curated(responses: DataFrame, curated_root: str, flat: CuratedTables | None = None) -> None:
-    """Flatten the responses and replace their polls' curated partitions.
+def write_curated(flat: CuratedTables, polls: DataFrame, curated_root: str) -> None:
+    """Replace the curated partitions of ``polls`` with the rows of ``flat``.
 
     The three feeds are independent jobs (each reads only its own feed's
     rows), so they are submitted together and share the cluster.
     """
-    flat = flat or flatten(responses)
-    writes = [(flat.road, curated.ROAD_TABLE), (flat.line, curated.LINE_TABLE), (flat.bike, curated.BIKE_TABLE)]
+    writes = [(flat.road, curated.ROAD_TABLE, schemas.ROAD_ROWS), (flat.line, curated.LINE_TABLE, schemas.LINE_ROWS),
+              (flat.bike, curated.BIKE_TABLE, schemas.BIKE_ROWS)]
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        futures = [pool.submit(curated.write_poll_partitions, df, curated.table_dir(curated_root, name))
-                   for df, name in writes]
+        futures = [pool.submit(curated.replace_polls, df, curated.table_dir(curated_root, name), polls, schema)
+                   for df, name, schema in writes]
         for future in futures:
             future.result()
 
@@ -53,7 +53,7 @@ def write_curated(responses: DataFrame, curated_root: str, flat: CuratedTables |
 def read_curated(spark: SparkSession, curated_root: str, polls: DataFrame | None = None) -> CuratedTables:
     """The curated tables, restricted to ``polls`` when given."""
     def load(name, schema):
-        df = curated.read_poll_partitions(spark, curated.table_dir(curated_root, name), schema)
+        df = curated.read_feed_rows(spark, curated.table_dir(curated_root, name), schema)
         return df if polls is None else curated.only_polls(df, polls)
 
     return CuratedTables(
@@ -71,7 +71,7 @@ def refresh_operations(spark: SparkSession, responses: DataFrame, polls: DataFra
     partitions are replaced and all other polls' partitions stay.
     """
     batch = curated.only_polls(responses, polls)
-    write_curated(batch, curated_root)
+    write_curated(flatten(batch), polls, curated_root)
     tables = read_curated(spark, curated_root, polls)
     return kpis.ops_scorecard(polls, tables.road, tables.line, tables.bike)
 
@@ -84,7 +84,7 @@ def refresh_bounded_batch(responses: DataFrame, polls: DataFrame, curated_root:
     flat = flatten(responses)
     flat = CuratedTables(flat.road.persist(), flat.line.persist(), flat.bike.persist())
     try:
-        write_curated(responses, curated_root, flat)
+        write_curated(flat, polls, curated_root)
         curated.write_poll_partitions(kpis.ops_scorecard(polls, flat.road, flat.line, flat.bike), scorecard_dir)
     finally:
         for df in (flat.road, flat.line, flat.bike):

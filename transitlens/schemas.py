@@ -92,7 +92,7 @@ BIKE_BODY = ArrayType(
 )
 
 # Any array of objects, whatever their keys: used to test a body's shape.
-ANY_OBJECT_ARRAY = "array<struct<>>"
+ANY_OBJECT_ARRAY = ArrayType(StructType([]))
 
 # ------------------------------------------------------------- curated tables
 

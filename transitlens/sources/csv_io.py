@@ -13,7 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+# When a flat snapshot was taken, at the end of its file name: date, time, microseconds.
+TAKEN_AT = r"([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})_([0-9]{6})\.csv$"
 
 # Options shared by the writer and the reader.
 CSV_OPTIONS = {
@@ -54,3 +58,26 @@ def read_csv_snapshots(spark: SparkSession, path: str, schema: StructType | None
     if schema is not None:
         df = df.select(*schema.fieldNames())
     return df
+
+
+def read_flat_snapshots(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read flat snapshot files, one per poll and named by the time they were
+    taken (``roads_20260412_101519_751676.csv``), into the columns of ``schema``.
+
+    Columns are matched by their header names, whatever their order; those
+    that the files lack are NULL.  ``poll`` is the time in the file name in
+    microseconds since 1970.  A header with other names, or one that differs
+    between files, is an error.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    header = reader.csv(path).columns
+    unknown = sorted(set(header) - set(schema.fieldNames()))
+    if unknown:
+        raise ValueError(f"columns {unknown} of {path} are not among {schema.fieldNames()}")
+    texts = StructType([StructField(name, StringType()) for name in header])
+    rows = reader.schema(texts).option("enforceSchema", "false").csv(path)
+    taken = F.regexp_extract(F.col("_metadata.file_name"), TAKEN_AT, 0)
+    time = F.regexp_replace(taken, TAKEN_AT, "$1-$2-$3 $4:$5:$6.$7").try_cast("timestamp_ntz")
+    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    values = {name: F.col(name) for name in header} | {"poll": since}
+    return rows.select(*[values.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema])

@@ -3,15 +3,19 @@
 Writes replace only the partitions of the polls being written (dynamic
 partition overwrite): history stays, a rerun of the same polls rewrites the
 same rows, and a feed with no rows for a poll leaves no partition for it.
+Where an earlier run left one, it is replaced by a single row without a
+``pos``, which marks the poll as empty and which readers skip.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from transitlens.plans.workspace import ensure_checkpoint_root
+
 ROAD_TABLE = "road_disruptions"
 LINE_TABLE = "line_status"
 BIKE_TABLE = "bike_points"
@@ -49,6 +53,26 @@ def read_poll_partitions(spark: SparkSession, path: str, schema: StructType) ->
     return df.select(*schema.fieldNames())
 
 
+def replace_polls(rows: DataFrame, path: str, polls: DataFrame, schema: StructType) -> None:
+    """Make ``rows`` all that the feed table at ``path`` holds for ``polls``.
+
+    Each of the polls that is stored already adds an empty row, dropped again
+    if the poll has rows now, so a poll that lost its rows gets replaced too.
+    """
+    ensure_checkpoint_root(rows.sparkSession)
+    stored = only_polls(read_poll_partitions(rows.sparkSession, path, schema).select("poll"), polls).distinct().checkpoint()
+    if not stored.isEmpty():
+        both = rows.unionByName(stored, allowMissingColumns=True)
+        found = F.count("pos").over(Window.partitionBy("poll"))
+        rows = both.withColumn("_found", found).where("pos IS NOT NULL OR _found = 0").drop("_found")
+    write_poll_partitions(rows, path)
+
+
+def read_feed_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a feed table written by :func:`replace_polls`."""
+    return read_poll_partitions(spark, path, schema).where(F.col("pos").isNotNull())
+
+
 def only_polls(df: DataFrame, polls: DataFrame) -> DataFrame:
     """Rows of ``df`` whose poll is in ``polls``; on a poll-partitioned
     table Spark turns this semi-join into partition pruning."""

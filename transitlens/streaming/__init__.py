@@ -10,6 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter
 
+#: Landed files that a micro-batch takes at most, so that a first run over a
+#: backlog goes through it in bounded steps.
+FILES_PER_BATCH = 100
+
 
 def apply_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     """``trigger`` as accepted by ``DataStreamWriter.trigger``, e.g.

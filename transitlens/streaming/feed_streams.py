@@ -20,7 +20,7 @@ from transitlens import schemas
 from transitlens.operators import feeds, health
 from transitlens.plans.ops_refresh import refresh_bounded_batch
 from transitlens.sources import curated
-from transitlens.streaming import apply_trigger
+from transitlens.streaming import FILES_PER_BATCH, apply_trigger
 
 LANDED_TABLE = "landed_responses"
 
@@ -57,10 +57,8 @@ def landed_for(spark: SparkSession, root: str, polls: list[int]) -> DataFrame:
     )
 
 
-def _response_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.API_RESPONSES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+def _response_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int) -> DataFrame:
+    reader = spark.readStream.schema(schemas.API_RESPONSES).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
 
 
@@ -71,7 +69,7 @@ def start_ops_refresh_stream(
     out_root: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep the curated tables and the scorecard current as responses land.
 
@@ -116,7 +114,7 @@ def start_feed_health_stream(
     out_root: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep per-poll row counts and signatures current as responses land;
     the change flags are computed when the table is read, so a late

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transitlens import schemas
 from transitlens.operators.text import word_count
-from transitlens.streaming import apply_trigger
+from transitlens.streaming import FILES_PER_BATCH, apply_trigger
 
 
 def start_word_count_stream(
@@ -16,13 +16,11 @@ def start_word_count_stream(
     out_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Token counts over the text lines landed so far; the table at
     ``out_dir`` is replaced with the current counts after each batch."""
-    reader = spark.readStream.schema(schemas.TEXT_LINES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.TEXT_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
     counts = word_count(reader.parquet(landing_dir))
 
     def each_batch(current: DataFrame, batch_id: int) -> None:
