@@ -207,7 +207,8 @@ def repeated_ranges(docs: DataFrame, most_contexts: int = MOST_CONTEXTS) -> Data
         strings = strings.checkpoint()
         ranges = by_anchor(strings.join(crowded, "anchor", "left_anti")).union(
             _ranges_by_count(strings.join(crowded, "anchor", "left_semi")))
-    judged = different.select("anchor", "context", "copies").join(ranges, ["anchor", "context"], "left")
+    # Written first, as a join of joins can't split the rows of a frequent context either.
+    judged = different.select("anchor", "context", "copies").join(ranges, ["anchor", "context"], "left").checkpoint()
     whole = F.col("alike") | (F.col("copies") > 1)
     places = again.join(judged, ["anchor", "context"], "left").select(
         *ids, F.when(whole, F.array("start")).otherwise(F.transform("froms", lambda x: x + F.col("start"))).alias("froms"),
