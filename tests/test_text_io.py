@@ -115,5 +115,14 @@ def test_flat_snapshots_are_read_by_header_and_named_by_time(spark, tmp_path):
     assert row.poll == taken // dt.timedelta(microseconds=1)
     assert (row.severity, row.disruption_id, row.comments, row.category) == ("Severe", "D1", "two\nlines", None)
     assert row.last_modified == dt.datetime(2026, 4, 12, 9)
-    with pytest.raises(ValueError):
-        csv_io.read_flat_snapshots(spark, str(tmp_path / "a"), schemas.LINE_ROWS)
+    assert row.snapshot_time == dt.datetime(2026, 4, 12, 10, 15, 19, 751676)
+    with pytest.raises(Exception, match="roads_20260412_101519_751676.csv does not fit"):
+        csv_io.read_flat_snapshots(spark, str(tmp_path / "a"), schemas.LINE_ROWS).collect()
+
+
+def test_flat_snapshots_may_order_their_columns_differently(spark, tmp_path):
+    # Made-up snapshots.
+    (tmp_path / "lines_20260412_101519_000001.csv").write_text("line_id,status\nred,Good\nblue,Closed\n")
+    (tmp_path / "lines_20260412_101519_000002.csv").write_text("status,line_id\nGood,red\n")
+    rows = csv_io.read_flat_snapshots(spark, str(tmp_path), schemas.LINE_ROWS).orderBy("poll", "pos").collect()
+    assert [(r.pos, r.line_id, r.status) for r in rows] == [(0, "red", "Good"), (1, "blue", "Closed"), (0, "red", "Good")]

@@ -40,7 +40,7 @@ def usable_items(responses: DataFrame, feed: str, body_schema) -> DataFrame:
     return chosen.select("poll", "poll_time", "url", json_body.usable_items(F.col("body"), body_schema).alias("items"))
 
 
-def _explode(generated: DataFrame) -> DataFrame:
+def explode_items(generated: DataFrame) -> DataFrame:
     """Keep the rows of real items.  The outer generator plus this filter
     on its output stops the optimizer from inferring a non-empty-array
     filter and pushing it, with a second parse, below the projection."""
@@ -50,7 +50,7 @@ def _explode(generated: DataFrame) -> DataFrame:
 def road_disruptions_from_json(responses: DataFrame) -> DataFrame:
     """One typed row per disruption item of each usable road response."""
     items = usable_items(responses, config.ROAD_FEED, schemas.ROAD_BODY)
-    exploded = _explode(items.select("poll", "poll_time", "url", F.posexplode_outer("items").alias("pos", "it")))
+    exploded = explode_items(items.select("poll", "poll_time", "url", F.posexplode_outer("items").alias("pos", "it")))
     it = F.col("it")
     return exploded.select(
         F.col("poll"),
@@ -88,7 +88,7 @@ def line_status_from_json(responses: DataFrame) -> DataFrame:
             ),
         )
     )
-    exploded = _explode(items.select("poll", "poll_time", F.posexplode_outer(entries).alias("pos", "e")))
+    exploded = explode_items(items.select("poll", "poll_time", F.posexplode_outer(entries).alias("pos", "e")))
     e = F.col("e")
     return exploded.select(
         F.col("poll"),
@@ -122,7 +122,7 @@ def bike_points_from_json(responses: DataFrame) -> DataFrame:
     """One row per station of each usable bike response, the key/value
     property list pivoted into columns; values are kept as text."""
     items = usable_items(responses, config.BIKE_FEED, schemas.BIKE_BODY)
-    exploded = _explode(items.select("poll", "poll_time", F.posexplode_outer("items").alias("pos", "it")))
+    exploded = explode_items(items.select("poll", "poll_time", F.posexplode_outer("items").alias("pos", "it")))
     it = F.col("it")
     entries = F.coalesce(it["additionalProperties"], F.array())
     props = [_property(entries, key).alias(col) for key, col in BIKE_PROPERTIES.items()]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens import config
@@ -208,6 +208,55 @@ def scorecard_by_day(scorecard: DataFrame) -> DataFrame:
     )
 
 
+# Figure -> its scorecard column, and the total without which it is unknown.
+SCORECARD_FIGURES = {
+    "severity_index": ("road_disruption_severity_index", "road_disruption_count"),
+    "delay_rate_pct": ("tube_delay_rate_pct", "tube_lines_total"),
+    "stress_rate_pct": ("bike_stress_rate_pct", "bike_stations_total"),
+}
+
+
+def scorecard_vs_usual(scorecard: DataFrame, days: int = 7) -> DataFrame:
+    """Each poll's figures beside their means over the ``days`` before it.
+    A figure without data behind it is NULL, and no part of a mean.
+
+    The span before a poll is the earlier part of its own day, the whole
+    days before, and the later part of the day ``days`` ago.  Each poll is
+    also placed, as ``old``, on the day where it leaves the span, so all sums
+    over polls stay within one day; whole days are added up beforehand.
+    """
+    known = scorecard.select("poll", "timestamp", *[
+        F.when(F.col(total) > 0, F.col(value)).alias(name) for name, (value, total) in SCORECARD_FIGURES.items()])
+    span = F.make_dt_interval(F.lit(days))
+    placed = known.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("old")).withColumn(
+        "at", F.when(F.col("old"), F.col("timestamp") + span).otherwise(F.col("timestamp"))
+    ).withColumns({"day": F.to_date("at"), "us": F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("at"))})
+    earlier = Window.partitionBy("day").orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("day").orderBy(F.col("us").desc()).rangeBetween(Window.unboundedPreceding, 0)
+    between = Window.orderBy("number").rangeBetween(1 - days, -1)
+
+    number = F.date_diff("day", F.lit("1970-01-01").cast("date"))
+    daily = known.groupBy(F.to_date("timestamp").alias("day")).agg(
+        *[f(name).alias(f"{f.__name__}_{name}") for name in SCORECARD_FIGURES for f in (F.sum, F.count)]
+    ).withColumn("number", number)
+    whole = daily.select("day", *[F.sum(f"{f}_{name}").over(between).alias(f"{f}_{name}")
+                                  for name in SCORECARD_FIGURES for f in ("sum", "count")])
+
+    def part(f, name: str) -> Column:
+        own = f(F.when(~F.col("old"), F.col(name))).over(earlier)
+        leaving = f(F.when(F.col("old"), F.col(name))).over(later)
+        return F.coalesce(own, F.lit(0)) + F.coalesce(leaving, F.lit(0))
+
+    parts = placed.withColumns({f"part_{f.__name__}_{name}": part(f, name) for name in SCORECARD_FIGURES for f in (F.sum, F.count)})
+    rows = parts.where(~F.col("old")).join(whole, "day")
+
+    def usual(name: str) -> Column:
+        total, n = (F.col(f"part_{f}_{name}") + F.coalesce(f"{f}_{name}", F.lit(0)) for f in ("sum", "count"))
+        return F.when(n > 0, total / n).alias(f"usual_{name}")
+
+    return rows.select("poll", "timestamp", *[c for name in SCORECARD_FIGURES for c in (F.col(name), usual(name))])
+
+
 def row_counts(polls: DataFrame, road: DataFrame, line: DataFrame, bike: DataFrame) -> DataFrame:
     """Rows per poll and feed after flattening; 0 for a feed without a
     usable response.  Every poll gets all three feeds by exploding a

@@ -11,9 +11,10 @@ folder under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from transitlens.operators import feeds, gps, health, history, kpis, responses, text
-from transitlens.plans import gps_jobs, ops_refresh, state_tables, text_jobs
+from transitlens.operators import bikes, feeds, fleet, gps, health, history, kpis, responses, text
+from transitlens.plans import gps_jobs, ops_refresh, ping_tables, state_tables, text_jobs, upkeep
 from transitlens.plans.workspace import job_dir
 from transitlens.schemas import ROAD_ROWS
 from transitlens.sources import tables
@@ -389,3 +390,62 @@ def disruption_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and hour of day, reports and mean available bikes."""
     return history.station_daily_profile(_bike(spark, tables_dir))
+
+
+# ------------------------------------------------- upkeep, fleet and forecasts
+
+def gps_curated_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pings of known vehicles, each once and cleaned, from the table kept by day."""
+    path = job_dir(spark, "pings")
+    ping_tables.load_pings(spark, _gps(spark, tables_dir), path)
+    return ping_tables.read_pings(spark, path).select(
+        "ping_id", "day", "timestamp", "latitude", "longitude", "speed_kmh", "vehicle_id", "location", "received_at")
+
+
+def vehicle_daily_mileage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle and day, pings, distance driven and minutes on the road."""
+    sorted_pings = ping_tables.sort_pings(_gps(spark, tables_dir))
+    return fleet.vehicle_daily_mileage(sorted_pings.where("reason IS NULL"))
+
+
+def disruption_speed_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per disruption, speeds nearby while it was listed and at other times."""
+    places = fleet.disruption_places(_responses(spark, tables_dir))
+    return fleet.disruption_speed_impact(places, gps.dedup_pings(_gps(spark, tables_dir)))
+
+
+def disruption_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every road disruption as dated versions of its state."""
+    return upkeep.refresh_disruption_versions(spark, _responses(spark, tables_dir), job_dir(spark, "road_history"))
+
+
+def scorecard_vs_usual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each poll's scorecard figures beside their means over the week before."""
+    return kpis.scorecard_vs_usual(_scorecard(spark, tables_dir))
+
+
+def nearest_bike_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per poll, each station in low supply with the nearest that has bikes to spare."""
+    return bikes.nearest_bike_donors(_bike(spark, tables_dir))
+
+
+def feed_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, day and JSON field, the items that carry and fill it."""
+    return health.feed_field_coverage(_responses(spark, tables_dir))
+
+
+def bike_supply_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last week's bikes per station, forecast from a stored model of the time before."""
+    reports = bikes.supply_reports(_bike(spark, tables_dir))
+    cutoff = bikes.supply_cutoff(reports).scalar()
+    path = job_dir(spark, "supply_model")
+    bikes.learn_supply(reports.where(F.col("timestamp") <= cutoff)).write.parquet(path)
+    return bikes.forecast_supply(reports.where(F.col("timestamp") > cutoff), spark.read.parquet(path))
+
+
+def curated_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and day, the files of the curated tables before and after merging."""
+    path = job_dir(spark, "ops_refresh")
+    polls = _polls(spark, tables_dir)
+    ops_refresh.write_curated(ops_refresh.flatten(_responses(spark, tables_dir)), polls, path)
+    return upkeep.merge_days(spark, path, job_dir(spark, "merged_days"))

@@ -7,9 +7,11 @@ the data and makes column types depend on the data of the day.
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -73,6 +75,9 @@ ROAD_BODY = ArrayType(
     )
 )
 
+# Where each disruption is; 'point' is text of the form '[longitude,latitude]'.
+ROAD_PLACES = ArrayType(_struct(("id", StringType()), ("point", StringType())))
+
 LINE_BODY = ArrayType(
     _struct(
         ("id", StringType()),
@@ -94,6 +99,10 @@ BIKE_BODY = ArrayType(
 # Any array of objects, whatever their keys: used to test a body's shape.
 ANY_OBJECT_ARRAY = ArrayType(StructType([]))
 
+# Objects with whatever keys they have, values as JSON text, and a list of named properties.
+ANY_FIELDS = ArrayType(MapType(StringType(), StringType()))
+PROPERTY_LIST = ArrayType(_struct(("key", StringType()), ("value", StringType())))
+
 # ------------------------------------------------------------- curated tables
 
 ROAD_ROWS = _struct(
@@ -137,6 +146,9 @@ BIKE_ROWS = _struct(
     ("data_source", StringType()),
 )
 
+# Polls with a usable road response; pos is always 0.
+USABLE_POLLS = _struct(("poll", LongType()), ("pos", LongType()), ("poll_time", TimestampNTZType()))
+
 SCORECARD = _struct(
     ("poll", LongType()),
     ("timestamp", TimestampNTZType()),
@@ -159,3 +171,5 @@ FEED_HEALTH = _struct(
     ("line_signature", StringType()),
 )
 
+# Pings stored by day; those set aside carry the reason.
+STORED_PINGS = StructType([*GPS_PINGS, *_struct(("reason", StringType()), ("part", StringType()), ("day", DateType()))])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -62,22 +62,37 @@ def read_csv_snapshots(spark: SparkSession, path: str, schema: StructType | None
 
 def read_flat_snapshots(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read flat snapshot files, one per poll and named by the time they were
-    taken (``roads_20260412_101519_751676.csv``), into the columns of ``schema``.
+    taken (``roads_20260412_101519_751676.csv``), into the columns of ``schema``
+    and ``snapshot_time``, the time in the file name.
 
-    Columns are matched by their header names, whatever their order; those
-    that the files lack are NULL.  ``poll`` is the time in the file name in
-    microseconds since 1970.  A header with other names, or one that differs
-    between files, is an error.
+    Each file's columns are matched by its own header, whatever their order;
+    those that it lacks are NULL.  ``pos`` is a record's place in its file and
+    ``poll`` the file's time in microseconds since 1970.  Reading a file whose
+    header has other names, or one twice, fails and names the file.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-    header = reader.csv(path).columns
-    unknown = sorted(set(header) - set(schema.fieldNames()))
-    if unknown:
-        raise ValueError(f"columns {unknown} of {path} are not among {schema.fieldNames()}")
-    texts = StructType([StructField(name, StringType()) for name in header])
-    rows = reader.schema(texts).option("enforceSchema", "false").csv(path)
-    taken = F.regexp_extract(F.col("_metadata.file_name"), TAKEN_AT, 0)
+    names = schema.fieldNames()
+    # One more than a fitting header can have, so that a longer one shows.
+    cells = StructType([StructField(f"c{i}", StringType()) for i in range(len(names) + 1)])
+    records = spark.read.options(**CSV_OPTIONS | {"header": "false"}).option("multiLine", "true").schema(cells).csv(path)
+    in_file = Window.partitionBy("file").orderBy("record")
+    rows = records.select(F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("record"),
+                          F.array(*cells.fieldNames()).alias("cells"))
+    rows = rows.withColumns({"header": F.array_compact(F.first("cells").over(in_file)),
+                             "pos": (F.row_number().over(in_file) - 2).cast("bigint")})
+
+    known = F.array(*[F.lit(name) for name in names])
+    fits = (F.size(F.array_except("header", known)) == 0) & (F.size(F.array_distinct("header")) == F.size("header"))
+    refusal = F.concat(F.lit("the header of "), "file", F.lit(" does not fit: "), F.array_join("header", ", "))
+    rows = rows.where(F.when(fits, F.col("pos") >= 0).otherwise(F.raise_error(refusal).cast("boolean")))
+
+    taken = F.regexp_extract("file", TAKEN_AT, 0)
     time = F.regexp_replace(taken, TAKEN_AT, "$1-$2-$3 $4:$5:$6.$7").try_cast("timestamp_ntz")
     since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
-    values = {name: F.col(name) for name in header} | {"poll": since}
-    return rows.select(*[values.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema])
+
+    def value(name: str) -> Column:
+        place = F.nullif(F.array_position("header", name), F.lit(0).cast("bigint"))
+        return F.get("cells", (place - 1).cast("int"))
+
+    given = {"poll": since, "pos": F.col("pos")}
+    return rows.select(time.alias("snapshot_time"), *[
+        given.get(f.name, value(f.name)).try_cast(f.dataType).alias(f.name) for f in schema])

@@ -5,6 +5,10 @@ partition overwrite): history stays, a rerun of the same polls rewrites the
 same rows, and a feed with no rows for a poll leaves no partition for it.
 Where an earlier run left one, it is replaced by a single row without a
 ``pos``, which marks the poll as empty and which readers skip.
+
+Old polls may have been merged into few files a day, in a folder beside the
+table (``merged_dir``).  A poll written again later has its own partition,
+which then counts instead of its merged rows.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from transitlens.plans.workspace import ensure_checkpoint_root
 
@@ -53,6 +57,30 @@ def read_poll_partitions(spark: SparkSession, path: str, schema: StructType) ->
     return df.select(*schema.fieldNames())
 
 
+def merged_dir(path: str) -> str:
+    """Where the merged days of the feed table at ``path`` are."""
+    return f"{path.rstrip('/')}_by_day"
+
+
+def read_stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a feed table, empty ones included, with the ``file`` each is in."""
+    def stored(folder: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames(), F.col("_metadata.file_path").alias("file"))
+
+    tables = []
+    for folder in (path, merged_dir(path)):
+        try:
+            tables.append(stored(folder))
+        except AnalysisException:
+            tables.append(None)
+    recent, merged = tables
+    if merged is None:
+        return recent if recent is not None else spark.createDataFrame([], StructType([*schema, StructField("file", StringType())]))
+    if recent is None:
+        return merged
+    return merged.join(recent.select("poll").distinct(), "poll", "left_anti").select(recent.columns).unionByName(recent)
+
+
 def replace_polls(rows: DataFrame, path: str, polls: DataFrame, schema: StructType) -> None:
     """Make ``rows`` all that the feed table at ``path`` holds for ``polls``.
 
@@ -60,7 +88,7 @@ def replace_polls(rows: DataFrame, path: str, polls: DataFrame, schema: StructTy
     if the poll has rows now, so a poll that lost its rows gets replaced too.
     """
     ensure_checkpoint_root(rows.sparkSession)
-    stored = only_polls(read_poll_partitions(rows.sparkSession, path, schema).select("poll"), polls).distinct().checkpoint()
+    stored = only_polls(read_stored_rows(rows.sparkSession, path, schema).select("poll"), polls).distinct().checkpoint()
     if not stored.isEmpty():
         both = rows.unionByName(stored, allowMissingColumns=True)
         found = F.count("pos").over(Window.partitionBy("poll"))
@@ -70,7 +98,7 @@ def replace_polls(rows: DataFrame, path: str, polls: DataFrame, schema: StructTy
 
 def read_feed_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows of a feed table written by :func:`replace_polls`."""
-    return read_poll_partitions(spark, path, schema).where(F.col("pos").isNotNull())
+    return read_stored_rows(spark, path, schema).where(F.col("pos").isNotNull()).drop("file")
 
 
 def only_polls(df: DataFrame, polls: DataFrame) -> DataFrame:
