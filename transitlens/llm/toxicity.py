@@ -33,8 +33,8 @@ DISCOUNT = 4.0
 CLEAR = 2.0
 #: Of the four folds of documents, that which fits the logistic curve.
 CURVE_FOLD = 3
-#: Labelled rows, ordinary and toxic, that training reads at most (about), chosen by a hash of the id.
-CLASS_ROWS = (50_000, 20_000)
+#: Labelled rows, ordinary and toxic, that the curve is fitted to at most (about), chosen by a hash of the id.
+CURVE_ROWS = (15_000, 5_000)
 THRESHOLD = 0.3
 
 
@@ -44,33 +44,38 @@ def _bins(block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
     return (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), words.offsets
 
 
-def _count(batches):
-    """For each word bin, how many ordinary and toxic texts of the partition have it."""
-    counts = np.zeros((1 << WORD_BITS, 2), np.int64)
-    for batch in batches:
-        toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-        for block in ta.blocks(batch.column(0)):
-            words, offsets = _bins(block)
-            row = np.repeat(np.arange(block.first, block.last), np.diff(offsets))
-            once = np.unique((row << WORD_BITS) | words)
-            place = ((once & ((1 << WORD_BITS) - 1)) << 1) | toxic[once >> WORD_BITS]
-            counts += np.bincount(place, minlength=counts.size).reshape(counts.shape)
-    at = np.flatnonzero(counts.any(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at, 0]), pa.array(counts[at, 1])],
-                                     names=["bin", "ordinary", "toxic"])
-
-
-def fit(labelled: DataFrame) -> np.ndarray:
-    """By word bin, the log-odds of toxic against ordinary text, learned from all
-    rows of ``text`` and ``toxic`` (0 or 1; others don't count).  Copies of a text
-    count once.  Without rows of both classes no word says anything."""
-    different = labelled.select("text", F.col("toxic").cast("int")).filter(
-        "text is not null and toxic in (0, 1)").distinct()
-    rows = different.mapInArrow(_count, "bin long, ordinary long, toxic long").groupBy("bin").agg(
-        F.sum("ordinary"), F.sum("toxic")).toArrow()
-    counts = np.zeros((2, 1 << WORD_BITS))
-    for line, column in zip(counts, rows.columns[1:]):
-        line[rows.column(0).to_numpy()] = column.to_numpy()
+def _bin_sets(texts: pa.Array) -> dict[str, pa.Array]:
+    """The different word bins of each text."""
+    bins, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for block in ta.blocks(texts):
+        words, offsets = _bins(block)
+        once = np.unique((np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)) << WORD_BITS) | words)
+        bins.append(once & ((1 << WORD_BITS) - 1))
+        sizes.append(np.bincount(once >> WORD_BITS, minlength=len(offsets) - 1))
+    offsets = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
+    return {"bins": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(bins), pa.int32()))}
+
+
+def count_words(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """In how many different texts each word bin occurs: by whether the text is in the
+    fold of the curve, by ``toxic`` (0 or 1), and by bin.
+
+    All labelled documents count, copies of a text once.  Only their ids, hashes and word
+    bins are joined with the labels, never whole texts."""
+    texts = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("one"), F.crc32(F.col("text").cast("binary")).alias("two"))
+    different = texts.join(labels, "doc_id").groupBy("one", "two", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    bins = found(map_texts(docs, "bins array<int>", _bin_sets), "doc_id")
+    rows = bins.join(different.select("doc_id", "toxic"), "doc_id").select(
+        (fold(F.col("doc_id")) == CURVE_FOLD).cast("int").alias("curve"), "toxic", F.explode("bins").alias("bin"))
+    table = rows.groupBy("curve", "toxic", "bin").count().toArrow()
+    counts = np.zeros((2, 2, 1 << WORD_BITS))
+    counts[tuple(table.column(i).to_numpy() for i in range(3))] = table.column(3).to_numpy()
+    return counts
+
+
+def fit(counts: np.ndarray) -> np.ndarray:
+    """By word bin, the log-odds of toxic against ordinary text, from the number of texts
+    of either class that have it.  Without texts of both classes no word says anything."""
     total = counts.sum(axis=1, keepdims=True)
     if not total.all():
         return np.zeros(1 << WORD_BITS, np.float32)
@@ -114,21 +119,21 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document from 0 to 1; labels of held-out documents are never
     read.  Texts without words get what the curve gives to no evidence."""
     labels = labels.filter(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id")) != HELD_OUT)).groupBy("doc_id").agg(
-        F.max("toxic").alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    limit = [int(min(1.0, CLASS_ROWS[y] / max(sizes.get(y, 0), 1)) * (1 << 30)) for y in (0, 1)]
-    # The ids of so few rows can go to every task, so no text has to move.
-    sample = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.when(F.col("toxic") == 1, limit[1]).otherwise(limit[0]))
-    known = lambda folds: docs.select("doc_id", "text").join(
-        F.broadcast(sample.filter(fold(F.col("doc_id")).isin(folds))), "doc_id")
+        F.max("toxic").cast("int").alias("toxic"))
+    counts = count_words(docs, labels)
 
-    odds = fit(known([i for i in range(4) if i not in (HELD_OUT, CURVE_FOLD)]))
+    curve = labels.filter(fold(F.col("doc_id")) == CURVE_FOLD)
+    sizes = {r["toxic"]: r["count"] for r in curve.groupBy("toxic").count().collect()}
+    limit = [int(min(1.0, CURVE_ROWS[y] / max(sizes.get(y, 0), 1)) * (1 << 30)) for y in (0, 1)]
+    sample = curve.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.when(F.col("toxic") == 1, limit[1]).otherwise(limit[0]))
+    # The ids of so few rows can go to every task, so no text has to move.
+    known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     strength = F.log(F.col("evidence") + 1e-3)
-    seen = compare(known([CURVE_FOLD]), odds, keep=("toxic",)).select(strength.alias("x"), "toxic").toArrow()
+    seen = compare(known, fit(counts[0]), keep=("toxic",)).select(strength.alias("x"), "toxic").toArrow()
     slope, offset = fit_curve(seen["x"].to_numpy(), seen["toxic"].to_numpy().astype(float))
+
     # With the curve known, its rows can teach words too.
-    odds = fit(known([i for i in range(4) if i != HELD_OUT]))
     score = 1 / (1 + F.exp(-(strength * slope + offset)))
-    return compare(docs, odds).select(
+    return compare(docs, fit(counts.sum(axis=0))).select(
         "doc_id", (fold(F.col("doc_id")) == HELD_OUT).alias("held_out"), score.alias("score"),
         F.when(score >= THRESHOLD, 1).otherwise(0).alias("predicted"), "evidence")
