@@ -46,14 +46,14 @@ def _bins(block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
 
 def _bin_sets(texts: pa.Array) -> dict[str, pa.Array]:
     """The different word bins of each text."""
-    bins, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    bins, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
     for block in ta.blocks(texts):
         words, offsets = _bins(block)
         once = np.unique((np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)) << WORD_BITS) | words)
-        bins.append(once & ((1 << WORD_BITS) - 1))
+        bins.append((once & ((1 << WORD_BITS) - 1)).astype(np.int32))
         sizes.append(np.bincount(once >> WORD_BITS, minlength=len(offsets) - 1))
     offsets = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
-    return {"bins": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(bins), pa.int32()))}
+    return {"bins": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(bins)))}
 
 
 def count_words(docs: DataFrame, labels: DataFrame) -> np.ndarray:
@@ -64,8 +64,9 @@ def count_words(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     bins are joined with the labels, never whole texts."""
     texts = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("one"), F.crc32(F.col("text").cast("binary")).alias("two"))
     different = texts.join(labels, "doc_id").groupBy("one", "two", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    bins = found(map_texts(docs, "bins array<int>", _bin_sets), "doc_id")
-    rows = bins.join(different.select("doc_id", "toxic"), "doc_id").select(
+    bins = found(map_texts(docs.filter(fold(F.col("doc_id")) != HELD_OUT), "bins array<int>", _bin_sets), "doc_id")
+    # Labels are the small side and spread evenly, so the bins needn't be sorted to meet them.
+    rows = bins.join(different.select("doc_id", "toxic").hint("shuffle_hash"), "doc_id").select(
         (fold(F.col("doc_id")) == CURVE_FOLD).cast("int").alias("curve"), "toxic", F.explode("bins").alias("bin"))
     table = rows.groupBy("curve", "toxic", "bin").count().toArrow()
     counts = np.zeros((2, 2, 1 << WORD_BITS))
