@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens import config
-from transitlens.functions.sequences import adaptive_width_seconds, segments, time_bucket
+from transitlens.functions.sequences import adaptive_width_seconds, time_bucket
 from transitlens.functions.values import pct, round2
 
 PING_VALUES = ("timestamp", "latitude", "longitude", "speed_kmh", "vehicle_id", "location")
@@ -174,32 +174,34 @@ def vehicle_sessions(pings: DataFrame, gap_minutes: float = 10.0, bucket_seconds
     """Split each vehicle's pings into sessions separated by gaps longer
     than ``gap_minutes`` (exactly the gap continues a session).
 
-    ``pings`` should be de-duplicated.  The per-vehicle order is windowed
-    per (vehicle, time bucket) and stitched across buckets, so the shared
-    default vehicle id, however many pings it carries, is spread over
-    many tasks.  Buckets are ``bucket_seconds`` wide, or, by default, sized
-    from the data so the densest vehicle puts about ``bucket_rows`` pings
-    in one.
+    ``pings`` should be de-duplicated.  Pings are shuffled once, by vehicle and
+    time bucket, and put together to pieces of sessions there; pieces that a
+    bucket's edge has cut are joined afterwards.  Pieces are few, as gaps or
+    edges lie between them, so the shared default vehicle id, however many
+    pings it carries, is spread over many tasks.  Buckets are
+    ``bucket_seconds`` wide, or, by default, sized from the data so the
+    densest vehicle puts about ``bucket_rows`` pings in one.
     """
-    rows = pings.where(F.col("vehicle_id").isNotNull()).select(
-        "vehicle_id", "timestamp", "ping_id", "speed_kmh"
-    )
+    rows = pings.where(F.col("vehicle_id").isNotNull()).select("vehicle_id", "timestamp", "speed_kmh")
     gap_us = int(round(gap_minutes * 60 * 1_000_000))
-
-    def opens(prev, cur):
-        return F.timestamp_diff("MICROSECOND", prev["timestamp"], cur["timestamp"]) > F.lit(gap_us)
-
     width = bucket_seconds or adaptive_width_seconds(rows, ["vehicle_id"], "timestamp", bucket_rows)
-    sessions = segments(
-        rows, keys=["vehicle_id"], order=["timestamp", "ping_id"],
-        bucket=time_bucket("timestamp", width), carry=["timestamp"], starts=opens, out="_session",
-    ).withColumn("session_start", F.col("_session.timestamp"))
-    return sessions.groupBy("vehicle_id", "session_start").agg(
-        F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("pings"),
-        F.avg("speed_kmh").alias("avg_speed"),
-        F.max("speed_kmh").alias("max_speed"),
+
+    def with_session(parts: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+        """Add ``session_start``: the start of the latest part so far that follows a gap."""
+        order = Window.partitionBy(*keys).orderBy(start)
+        gap = F.timestamp_diff("MICROSECOND", F.lag(end).over(order), F.col(start))
+        opened = F.when(F.col("gap").isNull() | (F.col("gap") > gap_us), F.col(start))
+        return parts.withColumn("gap", gap).withColumn("session_start", F.last(opened, ignorenulls=True).over(order))
+
+    pieces = (
+        with_session(rows.withColumn("bucket", time_bucket("timestamp", width)), ["vehicle_id", "bucket"], "timestamp", "timestamp")
+        .groupBy("vehicle_id", "bucket", F.col("session_start").alias("start"))
+        .agg(F.max("timestamp").alias("end"), F.count(F.lit(1)).alias("pings"), F.sum("speed_kmh").alias("total"),
+             F.count("speed_kmh").alias("speeds"), F.max("speed_kmh").alias("max_speed"))
     )
+    return with_session(pieces, ["vehicle_id"], "start", "end").groupBy("vehicle_id", "session_start").agg(
+        F.max("end").alias("session_end"), F.sum("pings").alias("pings"),
+        F.try_divide(F.sum("total"), F.sum("speeds")).alias("avg_speed"), F.max("max_speed").alias("max_speed"))
 
 
 def speeding_vehicles(pings: DataFrame, limit: float = config.SPEED_LIMIT_KMH) -> DataFrame:
