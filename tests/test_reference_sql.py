@@ -12,16 +12,8 @@ from transitlens.sql_reference import reference_sql
 SQL = reference_sql()
 BATCH = sorted(SQL)
 
-# Reports with values rounded to two places, which may differ by one
-# hundredth at an exact half between engines; all other doubles must agree
-# to rounding error.
-ROUNDED = {
-    "transport_ops_refresh", "executive_summary", "scorecard_by_day", "bike_station_history", "line_delay_share",
-    "speeding_vehicles", "speed_summary_sql", "overall_avg_speed", "top_vehicles", "gps_exploration_job",
-    "alerts_by_zone_hour",
-}
-ROUNDED_TOLERANCE = 0.0100001
-EXACT_TOLERANCE = 1e-9
+# Doubles may differ by rounding error alone.
+TOLERANCE = 1e-9
 
 
 def test_every_statement_has_a_report():
@@ -35,7 +27,7 @@ def test_report_matches_reference_sql(spark, name, scale):
     d = tables_dir(scale)
     got = getattr(catalog, name)(spark, d).toPandas()
     want = duckdb_result(d, SQL[name])
-    problems = compare(got, want, atol=ROUNDED_TOLERANCE if name in ROUNDED else EXACT_TOLERANCE)
+    problems = compare(got, want, atol=TOLERANCE)
     assert problems == [], "\n".join(problems)
 
 
