@@ -84,6 +84,17 @@ def test_large_nodes_are_dealt_out_and_stay_connected(corpus_spark, monkeypatch)
     assert {r.component_id for r in report.collect()} == {0}
 
 
+def test_copies_that_only_resemble_their_original_stay_with_it(corpus_spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_ROWS", 20)
+    draw, base = np.random.default_rng(4), [f"word{i}" for i in range(204)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 301):
+        changed = set((10 * draw.choice(np.arange(1, 20), 4, replace=False) + draw.integers(0, 5)).tolist())
+        rows.append((i, " ".join(f"new{i}x{k}" if k in changed else word for k, word in enumerate(base))))
+    report = near_dedup.near_duplicate_report(corpus_spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in report.collect()} == {0}
+
+
 def test_components_of_chains_and_stars(corpus_spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(50, 51), (51, 50), (60, 60)]
     got = dict(map(tuple, components(corpus_spark.createDataFrame(links, "a long, b long")).collect()))

@@ -3,12 +3,15 @@
 A tree sends each document down by minwise tokens: the shingle of the document that a random
 function ranks first.  Two documents take the same branch with the probability that is their
 similarity, so like ones stay together and others soon part.  A node with too many documents
-branches again, along several functions; a small one compares all its documents, by sketches
-of their tokens.  Independent trees repeat this until hardly a similar pair is missed.
+branches again and again, along several functions; a small one compares all its documents, by
+sketches of their tokens.  Independent trees repeat this until hardly a similar pair is missed.
 
 Of a node's similar pairs, those of a maximum spanning forest are enough to keep together what
 belongs together.  They are confirmed on the documents' full sets of shingles.  Where sketches
 can't tell on which side of the threshold a pair lies, further forests give it substitutes.
+
+What that leaves open is settled last, with full sets at hand: documents of nodes that stay
+crowded however they branch are compared with the whole node, as far as they are still apart.
 """
 
 from __future__ import annotations
@@ -70,24 +73,32 @@ def _with_sizes(nodes: DataFrame) -> DataFrame:
     return nodes.join(nodes.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1").checkpoint(), "node")
 
 
-def tree_nodes(sets: DataFrame) -> DataFrame:
-    """``node`` and ``doc`` for every node to compare, at most about NODE_ROWS documents each.
-
-    Nodes that are too large branch again.  What then still holds too many is one large group
-    of like documents; it is dealt out at random, each time in another way, and as every
-    document takes part in several trees, the group stays connected."""
-    top = _with_sizes(sets.select("doc", F.posexplode("tokens").alias("tree", "token"))
-                      .select("doc", "tree", F.xxhash64("tree", "token").alias("node"))).checkpoint()
-    small, large = top.filter(F.col("n") <= NODE_ROWS), top.filter(F.col("n") > NODE_ROWS).drop("n")
-    if large.isEmpty():
-        return small.select("node", "doc")
-    place = lambda i: (TREES + F.col("tree") * BRANCHES + i) * 2 + 1
-    branched = large.join(sets.select("doc", "sketch"), "doc").select("doc", F.explode(F.array(*(
-        F.xxhash64("node", F.lit(i), F.substring("sketch", place(i), F.lit(2))) for i in range(BRANCHES)))).alias("node"))
-    branched = _with_sizes(branched)
-    parts = F.ceil(F.col("n") / NODE_ROWS)
-    dealt = F.when(parts == 1, F.col("node")).otherwise(F.xxhash64("node", F.pmod(F.xxhash64("node", "doc"), parts)))
-    return small.select("node", "doc").union(branched.select(dealt, "doc"))
+def tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``node`` and ``doc`` for every node to compare, at most about NODE_ROWS documents each,
+    and, with their number ``n``, for the nodes that stay crowded, if any.
+
+    Nodes that are too large branch again, as long as that makes them smaller: with a branch that
+    holds more than its share of a node, comparing the whole node is less work.  Such a node is
+    mostly one large group of like documents.  It is also dealt out at random, which joins most of
+    a group whose members are all alike."""
+    level = _with_sizes(sets.select("doc", F.posexplode("tokens").alias("tree", "token"))
+                        .select("doc", "tree", F.xxhash64("tree", "token").alias("node"))).checkpoint()
+    nodes, crowded, depth = level.filter(F.col("n") <= NODE_ROWS).select("node", "doc"), None, 0
+    while not (large := level.filter(F.col("n") > NODE_ROWS)).isEmpty():
+        place = lambda i: (TREES + (F.col("tree") + depth * TREES) * BRANCHES + i) % SKETCH * 2 + 1
+        branched = large.join(sets.select("doc", "sketch"), "doc").select(
+            "doc", "tree", F.col("node").alias("parent"), F.col("n").alias("before"), F.explode(F.array(*(
+                F.xxhash64("node", F.lit(i), F.substring("sketch", place(i), F.lit(2))) for i in range(BRANCHES)))).alias("node"))
+        branched = _with_sizes(branched).checkpoint()
+        full = branched.filter((F.col("n") > NODE_ROWS) & (F.col("n") * BRANCHES > F.col("before"))).select(
+            F.col("parent").alias("full")).distinct().checkpoint()
+        stay = large.join(F.broadcast(full), F.col("node") == F.col("full"), "left_semi").select("node", "doc", "n")
+        crowded = stay if crowded is None else crowded.union(stay)
+        parts = F.ceil(F.col("n") / NODE_ROWS)
+        nodes = nodes.union(stay.select(F.xxhash64("node", F.pmod(F.xxhash64("node", "doc"), parts)), "doc"))
+        level = branched.join(F.broadcast(full), F.col("parent") == F.col("full"), "left_anti").select("node", "doc", "tree", "n")
+        nodes, depth = nodes.union(level.filter(F.col("n") <= NODE_ROWS).select("node", "doc")), depth + 1
+    return nodes, crowded
 
 
 def similar_pairs(sketches: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,43 +158,119 @@ def forests(n: int, a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> list[tup
     return chosen
 
 
-def _compare(batches) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of each node; a node's rows follow each other."""
-    waiting, names = None, ["a", "b"]
-
-    def pairs(table: pa.Table) -> pa.RecordBatch:
-        node, doc, sizes = (table.column(i).to_numpy() for i in range(3))
-        sketches = np.frombuffer(ta.column_bytes(table.column(3).combine_chunks())[0], np.uint16).reshape(-1, SKETCH)
-        cuts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1], [True]]))
-        out = [np.zeros((0, 2), np.int64)]
-        for i, j in zip(cuts[:-1], cuts[1:]):
-            a, b, alike = similar_pairs(sketches[i:j], sizes[i:j])
-            if len(a):
-                out.append(doc[i:j][np.array(forests(j - i, a, b, alike))])
-        found_pairs = np.unique(np.sort(np.concatenate(out), axis=1), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(found_pairs[:, 0]), pa.array(found_pairs[:, 1])], names=names)
+def _whole_nodes(batches) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole nodes and where each node begins and the last ends; a node's rows follow each other."""
+    def cut(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        node = table.column(0).to_numpy()
+        return table, np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1], [True]]))
 
+    waiting = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table if waiting is None else pa.concat_tables([waiting, table])
         node = table.column(0).to_numpy()
         last = int(np.searchsorted(node, node[-1])) if len(node) else 0
         if last:
-            yield pairs(table.slice(0, last))
+            yield cut(table.slice(0, last))
         waiting = table.slice(last)
     if waiting is not None and len(waiting):
-        yield pairs(waiting)
+        yield cut(waiting)
+
+
+def _sketches(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(ta.column_bytes(column.combine_chunks())[0], np.uint16).reshape(-1, SKETCH)
+
+
+def _compare(batches) -> Iterator[pa.RecordBatch]:
+    """Candidate pairs of each node."""
+    for table, cuts in _whole_nodes(batches):
+        doc, sizes, sketches = table.column(1).to_numpy(), table.column(2).to_numpy(), _sketches(table.column(3))
+        out = [np.zeros((0, 2), np.int64)]
+        for i, j in zip(cuts[:-1], cuts[1:]):
+            a, b, alike = similar_pairs(sketches[i:j], sizes[i:j])
+            if len(a):
+                out.append(doc[i:j][np.array(forests(j - i, a, b, alike))])
+        found_pairs = np.unique(np.sort(np.concatenate(out), axis=1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(found_pairs[:, 0]), pa.array(found_pairs[:, 1])], names=["a", "b"])
+
+
+def _alike(one: np.ndarray, two: np.ndarray) -> bool:
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * both >= SIMILARITY * (len(one) + len(two) - both)
+
+
+def settle(cluster: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, texts: pa.ChunkedArray) -> list[tuple[int, int]]:
+    """Links, confirmed on full sets, that join all clusters of the rows that similar pairs join."""
+    _, cluster, members = np.unique(cluster, return_inverse=True, return_counts=True)
+    # The largest cluster comes last: its rows needn't be compared with each other.
+    order = np.lexsort((cluster, members[cluster]))
+    cluster, sizes, by_function = cluster[order], sizes[order], np.ascontiguousarray(sketches[order].T)
+    least = (SIMILARITY / 100 - DOUBT * np.sqrt(SIMILARITY * (100 - SIMILARITY) / SKETCH) / 100) * SKETCH
+    sets, links, step = {}, [], 128
+
+    def own(i: int) -> np.ndarray:
+        if i not in sets:
+            sets[i] = next(shingle_sets(texts.slice(order[i], 1).combine_chunks()))
+        return sets[i]
+
+    for i in range(0, len(order) - int(members.max()), step):
+        same = np.zeros((len(order[i:i + step]), len(order) - i), np.uint16)
+        for k in range(0, SKETCH, 128):
+            some = np.zeros(same.shape, np.uint8)
+            for values in by_function[k:k + 128]:
+                some += (values[i:i + step, None] == values[None, i:]).view(np.uint8)
+            same += some
+        a, b = np.nonzero((same >= least) & (cluster[i:i + step, None] != cluster[None, i:]))
+        likely = np.argsort(-same[a, b].astype(np.int64), kind="stable")
+        a, b = a[likely] + i, b[likely] + i
+        fits = (a < b) & (np.minimum(sizes[a], sizes[b]) * 100 >= SIMILARITY * np.maximum(sizes[a], sizes[b]))
+        a, b = a[fits], b[fits]
+        while len(a):
+            for x, y in zip(a[:1000].tolist(), b[:1000].tolist()):
+                if cluster[x] != cluster[y] and _alike(own(x), own(y)):
+                    cluster[cluster == cluster[x]] = cluster[y]
+                    links.append((order[x], order[y]))
+            a, b = a[1000:], b[1000:]
+            apart = cluster[a] != cluster[b]
+            a, b = a[apart], b[apart]
+    return links
+
+
+def _settle(batches) -> Iterator[pa.RecordBatch]:
+    for table, cuts in _whole_nodes(batches):
+        doc, sizes, cluster = (table.column(i).to_numpy() for i in (1, 2, 4))
+        sketches, out = _sketches(table.column(3)), [np.zeros((0, 2), np.int64)]
+        for i, j in zip(cuts[:-1], cuts[1:]):
+            links = settle(cluster[i:j], sizes[i:j], sketches[i:j], table.column(5).slice(i, j - i))
+            out.append(doc[i:j][np.array(links, np.int64).reshape(-1, 2)])
+        links = np.concatenate(out)
+        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
 
 def _confirm(batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept = []
-        for one, two in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3))):
-            both = len(np.intersect1d(one, two, assume_unique=True))
-            kept.append(100 * both >= SIMILARITY * (len(one) + len(two) - both))
+        kept = [_alike(one, two) for one, two in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3)))]
         yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
 
+def settle_open(waiting: DataFrame, links: DataFrame, own: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links that are still missing between documents of the ``waiting`` nodes (``node``, ``doc``
+    and the number ``n`` of the node's documents).
+
+    A large node is cut into parts, and every two parts meet in a task."""
+    clusters = components(links).select(F.col("node").alias("doc"), "component")
+    waiting = waiting.join(clusters, "doc", "left").select("node", "doc", "n", F.coalesce("component", "doc").alias("cluster")).checkpoint()
+    apart = waiting.groupBy("node").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).filter("low < high").select("node").checkpoint()
+    parts = F.ceil(F.col("n") / NODE_ROWS)
+    cut = waiting.join(apart, "node").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("doc", "node"), "parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda i: (i != F.col("part")) | (F.col("parts") == 1))
+    met = cut.withColumn("other", F.explode(others)).select(
+        F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node"), "doc", "cluster")
+    rows = met.join(own.select("doc", "n_shingles", "sketch"), "doc").join(docs, F.col("doc") == F.col("doc_id")).select(
+        "node", "doc", "n_shingles", "sketch", "cluster", "text")
+    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(_settle, "a long, b long")
+
+
 def link_similar(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents and the links between them.
 
@@ -199,12 +286,15 @@ def link_similar(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     members = full.select("doc_id", "set_id").join(sets, "set_id").select("doc_id", "doc").checkpoint()
     own = rows.join(members.filter("doc = doc_id").select("doc").distinct(), F.col("doc_id") == F.col("doc")).select(
         "doc", "n_shingles", "tokens", "sketch")
-    nodes = tree_nodes(own).join(own.select("doc", "n_shingles", "sketch"), "doc").select("node", "doc", "n_shingles", "sketch")
+    nodes, waiting = tree_nodes(own)
+    nodes = nodes.join(own.select("doc", "n_shingles", "sketch"), "doc").select("node", "doc", "n_shingles", "sketch")
     pairs = (nodes.repartition("node").sortWithinPartitions("node").mapInArrow(_compare, "a long, b long")
              .distinct().checkpoint())
     first = pairs.join(docs, F.col("a") == F.col("doc_id")).select("a", "b", F.col("text").alias("one"))
     both = first.join(docs, F.col("b") == F.col("doc_id")).select("a", "b", "one", F.col("text").alias("two"))
-    links = both.mapInArrow(_confirm, "a long, b long").distinct()
+    links = both.mapInArrow(_confirm, "a long, b long").distinct().checkpoint()
+    if waiting is not None:
+        links = links.union(settle_open(waiting, links, own, docs)).distinct()
     return rows.select("doc_id", "n_shingles").join(members, "doc_id", "left"), links
 
 
