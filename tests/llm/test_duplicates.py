@@ -95,6 +95,16 @@ def test_copies_that_only_resemble_their_original_stay_with_it(corpus_spark, mon
     assert {r.component_id for r in report.collect()} == {0}
 
 
+def test_one_link_among_many_pairs_in_doubt_is_found(corpus_spark):
+    shared, rows = [f"word{i}" for i in range(258)], []
+    for side in "ab":
+        whole = shared + [f"{side}{i}" for i in range(42)]
+        for i in range(60):
+            rows.append((len(rows), " ".join(whole[:4 * i + 4] + [f"new{side}{i}"] * (i > 0) + whole[4 * i + 4 + (i > 0):])))
+    report = near_dedup.near_duplicate_report(corpus_spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in report.collect()} == {0}
+
+
 def test_components_of_chains_and_stars(corpus_spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(50, 51), (51, 50), (60, 60)]
     got = dict(map(tuple, components(corpus_spark.createDataFrame(links, "a long, b long")).collect()))

@@ -10,8 +10,9 @@ Of a node's similar pairs, those of a maximum spanning forest are enough to keep
 belongs together.  They are confirmed on the documents' full sets of shingles.  Where sketches
 can't tell on which side of the threshold a pair lies, further forests give it substitutes.
 
-What that leaves open is settled last, with full sets at hand: documents of nodes that stay
-crowded however they branch are compared with the whole node, as far as they are still apart.
+What that leaves open is settled last, with full sets at hand, as far as documents are still
+apart: those with further pairs in doubt, and those of nodes that stay crowded however they
+branch, which are compared with the whole node.
 """
 
 from __future__ import annotations
@@ -121,9 +122,9 @@ def similar_pairs(sketches: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray,
     return a[near], b[near], alike[near]
 
 
-def forests(n: int, a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> list[tuple[int, int]]:
+def forests(n: int, a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
     """Pairs that join what the pairs given join, the likeliest first.  Pairs that are in doubt
-    get others beside them that would do the same."""
+    get others beside them that would do the same.  Second: the pairs in doubt that are left."""
     order = np.argsort(-alike, kind="stable")
     sure = SIMILARITY / 100 + DOUBT * np.sqrt(SIMILARITY * (100 - SIMILARITY) / SKETCH) / 100
     pairs, chosen = list(zip(a[order].tolist(), b[order].tolist())), []
@@ -155,7 +156,7 @@ def forests(n: int, a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> list[tup
         chosen += used
         if not left:
             break
-    return chosen
+    return chosen, left
 
 
 def _whole_nodes(batches) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -182,16 +183,23 @@ def _sketches(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _compare(batches) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of each node."""
+    """Candidate pairs ``a``, ``b`` of each node and, with no ``b``, the documents ``a`` of a ``node``
+    that have further pairs in doubt."""
     for table, cuts in _whole_nodes(batches):
         doc, sizes, sketches = table.column(1).to_numpy(), table.column(2).to_numpy(), _sketches(table.column(3))
-        out = [np.zeros((0, 2), np.int64)]
+        out, doubtful = [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)]
         for i, j in zip(cuts[:-1], cuts[1:]):
             a, b, alike = similar_pairs(sketches[i:j], sizes[i:j])
             if len(a):
-                out.append(doc[i:j][np.array(forests(j - i, a, b, alike))])
-        found_pairs = np.unique(np.sort(np.concatenate(out), axis=1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(found_pairs[:, 0]), pa.array(found_pairs[:, 1])], names=["a", "b"])
+                chosen, left = forests(j - i, a, b, alike)
+                out.append(doc[i:j][np.array(chosen)])
+                doubtful.append(i + np.unique(np.array(left, np.int64)))
+        found_pairs, doubtful = np.unique(np.sort(np.concatenate(out), axis=1), axis=0), np.concatenate(doubtful)
+        none = lambda n: pa.nulls(n, pa.int64())
+        yield pa.RecordBatch.from_arrays([
+            pa.concat_arrays([none(len(found_pairs)), pa.array(table.column(0).to_numpy()[doubtful])]),
+            pa.array(np.concatenate([found_pairs[:, 0], doc[doubtful]])),
+            pa.concat_arrays([pa.array(found_pairs[:, 1]), none(len(doubtful))])], names=["node", "a", "b"])
 
 
 def _alike(one: np.ndarray, two: np.ndarray) -> bool:
@@ -255,7 +263,7 @@ def _confirm(batches) -> Iterator[pa.RecordBatch]:
 
 def settle_open(waiting: DataFrame, links: DataFrame, own: DataFrame, docs: DataFrame) -> DataFrame:
     """Links that are still missing between documents of the ``waiting`` nodes (``node``, ``doc``
-    and the number ``n`` of the node's documents).
+    and the number ``n`` of documents by which a node is cut).
 
     A large node is cut into parts, and every two parts meet in a task."""
     clusters = components(links).select(F.col("node").alias("doc"), "component")
@@ -286,15 +294,16 @@ def link_similar(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     members = full.select("doc_id", "set_id").join(sets, "set_id").select("doc_id", "doc").checkpoint()
     own = rows.join(members.filter("doc = doc_id").select("doc").distinct(), F.col("doc_id") == F.col("doc")).select(
         "doc", "n_shingles", "tokens", "sketch")
-    nodes, waiting = tree_nodes(own)
+    nodes, crowded = tree_nodes(own)
     nodes = nodes.join(own.select("doc", "n_shingles", "sketch"), "doc").select("node", "doc", "n_shingles", "sketch")
-    pairs = (nodes.repartition("node").sortWithinPartitions("node").mapInArrow(_compare, "a long, b long")
-             .distinct().checkpoint())
+    compared = nodes.repartition("node").sortWithinPartitions("node").mapInArrow(_compare, "node long, a long, b long").checkpoint()
+    pairs = compared.filter("b is not null").select("a", "b").distinct().checkpoint()
+    waiting = compared.filter("b is null").select("node", F.col("a").alias("doc"), F.lit(1).cast("long").alias("n"))
+    waiting = waiting if crowded is None else waiting.union(crowded)
     first = pairs.join(docs, F.col("a") == F.col("doc_id")).select("a", "b", F.col("text").alias("one"))
     both = first.join(docs, F.col("b") == F.col("doc_id")).select("a", "b", "one", F.col("text").alias("two"))
     links = both.mapInArrow(_confirm, "a long, b long").distinct().checkpoint()
-    if waiting is not None:
-        links = links.union(settle_open(waiting, links, own, docs)).distinct()
+    links = links.union(settle_open(waiting, links, own, docs)).distinct()
     return rows.select("doc_id", "n_shingles").join(members, "doc_id", "left"), links
 
 
