@@ -119,6 +119,15 @@ def test_later_sentence_spans_go(corpus_spark):
     assert got == {1: (rows[0][1], 4, 0), 2: ("Before it. After it.", 4, 2), 3: ("", 0, 0), 4: ("", 0, 0), 5: (rows[4][1], 4, 0)}
 
 
+def test_short_last_sentences_and_long_single_ones_go(corpus_spark):
+    sentence = lambda name, n: " ".join(f"{name}{i}" for i in range(n)) + ". "
+    passage, long = sentence("a", 12) + sentence("b", 12) + sentence("c", 5), sentence("d", 60)
+    rows = [(1, "One. " + passage + "Two. " + long + "Three."), (2, "Four. " + passage + "Five."), (3, "Six. " + long + "Seven.")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in
+           sentence_dedup.without_repeated_sentences(corpus_spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("Four. Five.", 3), 3: ("Six. Seven.", 1)}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for report in (suffix_dedup.repeats_report, exact_dedup.mark_copies, near_dedup.near_duplicate_report,

@@ -1,7 +1,8 @@
 """Repeated spans of sentences.
 
-From every sentence on, the fewest consecutive sentences that make a span, at least two with
-SPAN_WORDS words, are hashed.  Spans that occur again anywhere are joined over all documents; the
+The fewest consecutive sentences that make a span, at least two with SPAN_WORDS words, are hashed
+from every sentence on and up to every sentence, so that they cover a repeated passage to both its
+ends.  A sentence of over LONG_WORDS words is a span by itself.  Spans that occur again anywhere are joined over all documents; the
 first keeps its sentences, and all sentences that another one covers are removed.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from transitlens.llm import text_arrays as ta
 from transitlens.llm.rows import found, map_texts
 
-SPAN_SENTENCES, SPAN_WORDS = 2, 20
+SPAN_SENTENCES, SPAN_WORDS, LONG_WORDS = 2, 20, 50
 _ends = np.isin(ta._bytes, list(b".!?"))
 
 
@@ -34,24 +35,31 @@ def _sentences(block: ta.Block, words: ta.Words) -> tuple[np.ndarray, np.ndarray
 
 
 def _spans(texts: pa.Array) -> dict[str, pa.Array]:
-    """For each sentence the hash of the span that it begins and its number of sentences; 0 where
-    the text ends before the span is long enough."""
-    hashes, lengths, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    """For each text its spans: their hashes, first sentences and numbers of sentences."""
+    hashes, begins, lengths, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
     for block in ta.blocks(texts):
         words = ta.words(block)
         firsts, offsets = _sentences(block, words)
         bounds = np.append(firsts, len(words.starts))
-        at = np.arange(len(firsts))
+        at, row = np.arange(len(firsts)), np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         end = np.maximum(np.searchsorted(bounds, firsts + SPAN_WORDS), at + SPAN_SENTENCES)
-        fits = end <= np.repeat(offsets[1:], np.diff(offsets))
-        end = np.where(fits, end, at)
+        onward = end <= offsets[1:][row]
+        start = np.minimum(np.searchsorted(bounds, bounds[1:] - SPAN_WORDS, "right") - 1, at + 1 - SPAN_SENTENCES)
+        # Many spans are the shortest in both directions; those are taken once.
+        back = (start >= offsets[:-1][row]) & (end[start] != at + 1)
+        long = np.diff(bounds) > LONG_WORDS
+        first = np.concatenate([at[onward], start[back], at[long]])
+        last = np.concatenate([end[onward], at[back] + 1, at[long] + 1])
+        order = np.argsort(first, kind="stable")
+        first, last = first[order], last[order]
         sums = np.concatenate([[np.uint64(0)], np.cumsum(words.hashes * ta.powers(len(words.hashes)))])
-        hashes.append(ta.signed(ta.mix(ta.span_hashes(sums, bounds[at], bounds[end]))))
-        lengths.append(end - at)
-        sizes.append(np.diff(offsets))
+        hashes.append(ta.signed(ta.mix(ta.span_hashes(sums, bounds[first], bounds[last]))))
+        begins.append(first - offsets[:-1][row[first]])
+        lengths.append(last - first)
+        sizes.append(np.bincount(row[first], minlength=len(offsets) - 1))
     offsets = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
-    return {"spans": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(hashes))),
-            "lengths": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(lengths), pa.int32()))}
+    lists = lambda parts, kind: pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts), kind))
+    return {"spans": lists(hashes, pa.int64()), "begins": lists(begins, pa.int32()), "lengths": lists(lengths, pa.int32())}
 
 
 def _remove(batches) -> Iterator[pa.RecordBatch]:
@@ -82,9 +90,9 @@ def without_repeated_sentences(docs: DataFrame) -> DataFrame:
     as empty.  Rows that repeat are documents of their own only if their texts differ."""
     ids = ["doc_id", "fingerprint"]
     docs = docs.select("doc_id", F.xxhash64("text").alias("fingerprint"), "text")
-    packed = found(map_texts(docs, "spans array<long>, lengths array<int>", _spans, keep=ids), *ids).checkpoint()
-    spans = packed.select(*ids, F.posexplode(F.arrays_zip("spans", "lengths")).alias("first", "span")).select(
-        *ids, "first", F.col("span.spans").alias("hash"), F.col("span.lengths").alias("length")).filter("length > 0")
+    packed = found(map_texts(docs, "spans array<long>, begins array<int>, lengths array<int>", _spans, keep=ids), *ids).checkpoint()
+    spans = packed.select(*ids, F.explode(F.arrays_zip("spans", "begins", "lengths")).alias("span")).select(
+        *ids, F.col("span.begins").alias("first"), F.col("span.spans").alias("hash"), F.col("span.lengths").alias("length"))
     # Written first: a join right on top of a grouping can't split the rows of a frequent key.
     stays = spans.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct(*ids, "first")).alias("stays")).filter(
         "times > 1").drop("times").checkpoint()
