@@ -32,6 +32,11 @@ def test_plain_spans_equal_the_patterns():
     ("mail jo.doe [at] mail (dot) example [dot] com now", "jo.doe [at] mail (dot) example [dot] com"),
     ("write jo dot doe at example dot com please", "jo dot doe at example dot com"),
     ("call +4 four one seven nine 5 five five zero one two three now", "+4 four one seven nine 5 five five zero one two three"),
+    ("ask jo at example dot ca today", "jo at example dot ca"), ("ask jo at example.com today", "jo at example.com"),
+    ("host 192 dot 168 dot 1 dot 1 is up", "192 dot 168 dot 1 dot 1"), ("find us at example.com", None), ("he was at home.It rained", None),
+    ("Tel. +4 neun eins sieben fünf 5 null zwei drei vier acht bitte", "+4 neun eins sieben fünf 5 null zwei drei vier acht"),
+    ("tél. +3 trois un deux quatre 5 zéro sept huit neuf six merci", "+3 trois un deux quatre 5 zéro sept huit neuf six"),
+    ("tel. +3 cuatro uno dos tres 5 cero siete ocho nueve seis gracias", "+3 cuatro uno dos tres 5 cero siete ocho nueve seis"),
     ("see jо@exаmple.com", "jо@exаmple.com"), ("look at the dot there", None), ("", None)])
 def test_disguised_spans_map_back_to_the_source(text, disguised):
     spans = [text[s.start:s.end] for s in all_spans(text, plain_spans(text))]

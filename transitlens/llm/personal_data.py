@@ -84,6 +84,9 @@ LOOKALIKES = dict(zip("аеорсухіјѕԁһԛԝАВЕКМНОРСТХІЈЅ
                       "aeopcyxijsdhqwABEKMHOPCTXIJSoaevikptuABEZHIKMNOPTYX", strict=True))
 NUMBER_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
                 "seven": "7", "eight": "8", "nine": "9"}
+for _words in ("null eins zwei drei vier fünf sechs sieben acht neun", "zéro un deux trois quatre cinq six sept huit neuf",
+               "cero uno dos tres cuatro cinco seis siete ocho nueve"):
+    NUMBER_WORDS |= {word: str(digit) for digit, word in enumerate(_words.split())}
 
 _number = "|".join(NUMBER_WORDS)
 #: Six or more digits in a row, some as words (in plain text, three at least).
@@ -91,11 +94,25 @@ SPELLED = re.compile(rf"\b(?:(?:{_number}|[0-9]+)[ .,-]{{1,2}}){{5,}}(?:{_number
 SPELLED_PART = re.compile(rf"(?:{_number})\b[ ,]*", re.I)
 SIGNS = re.compile(r"\s*(?:[\[({<]\s*(?P<sign>at|dot|punkt|arroba|arobase|point|punto)\s*[\])}>])\s*", re.I)
 #: Without brackets the words are common, so they count only in the form of an address.
-SPOKEN = re.compile(r"\b[A-Za-z0-9_%+-]+(?:(?: dot |\.)[A-Za-z0-9_%+-]+)*(?P<at>(?: at |@))[A-Za-z0-9-]+"
-                    r"(?:(?: dot |\.)[A-Za-z0-9-]+)*(?P<dot> dot )[A-Za-z0-9-]+\b", re.I)
+SPOKEN = re.compile(r"\b[A-Za-z0-9_%+-]+(?:(?: dot |\.)[A-Za-z0-9_%+-]+)*(?P<at> at |@)[A-Za-z0-9-]+"
+                    r"(?:(?: dot |\.)[A-Za-z0-9-]+)+\b", re.I)
+SPOKEN_IP = re.compile(r"(?<![0-9.])[0-9]{1,3}(?:(?: dot |\.)[0-9]{1,3}){3}(?![0-9])", re.I)
 AT_WORDS = {"at", "arroba", "arobase"}
-#: Last parts of domains that an address spoken without brackets may have.
-SPOKEN_ENDS = {"com", "org", "net", "edu", "gov", "info", "io", "co", "eu", "uk", "us", "de", "fr", "es", "it", "nl", "ch", "at"}
+#: Last parts of domains that an address spoken without brackets may have: common ones and those of countries.
+SPOKEN_ENDS = set("""com org net edu gov mil int info biz name pro app dev xyz online site shop tech cloud blog eu
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch
+    ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm
+    gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la
+    lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np
+    nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su
+    sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm
+    zw""".split())
+#: Words that stand before "at" and the name of a site in plain sentences, as in "find us at example.com".
+BEFORE_SITES = set("""us me it them him her you this that these those more is are was were be been look looking available online
+    visit found find here there out up and or now live website site page information info details only free store shop sold
+    hosted published posted located based read seen see""".split())
+#: A quick look for an address with " at " and plain dots.
+SPOKEN_AT = re.compile(r" at [a-z0-9-]+\.[a-z0-9]", re.I)
 #: Characters past the accented letters of Latin and the usual punctuation.
 FAR_CHARACTER = re.compile("[^\x00-\u036f\u1e00-\u1eff\u2010-\u2027]")
 BRACKET = re.compile(r"[\[({<]")
@@ -106,7 +123,7 @@ def maybe_disguised(text: str) -> bool:
     if not text.isascii() and FAR_CHARACTER.search(text) or BRACKET.search(text) and SIGNS.search(text):
         return True
     low = text.lower()
-    return " dot " in low or sum(map(low.count, NUMBER_WORDS)) >= 3 and SPELLED.search(text) is not None
+    return " dot " in low or " at " in low and SPOKEN_AT.search(text) is not None or sum(map(low.count, NUMBER_WORDS)) >= 3 and SPELLED.search(text) is not None
 
 
 class Mapped:
@@ -175,15 +192,21 @@ def undisguise(text: str) -> Mapped:
     mapped = mapped.rewrite(signs)
     spoken = []
     for m in SPOKEN.finditer(mapped.text):
-        if m[0].rpartition(" ")[2].lower() not in SPOKEN_ENDS:
+        end, plain = re.split("[ .]", m[0])[-1], " dot " not in m[0].lower()
+        if end.lower() not in SPOKEN_ENDS:
+            continue
+        # With plain dots it may be a site, or two sentences without a space between them.
+        if plain and (m["at"] == "@" or end != end.lower() or m[0].partition(" ")[0].lower() in BEFORE_SITES):
             continue
         for part in re.finditer(r" (at|dot) ", m[0], re.I):
             spoken.append((m.start() + part.start(), m.start() + part.end(), "@" if part[1].lower() == "at" else "."))
     mapped = mapped.rewrite(spoken)
+    mapped = mapped.rewrite([(m.start() + dot.start(), m.start() + dot.end(), ".") for m in SPOKEN_IP.finditer(mapped.text)
+                             for dot in re.finditer(" dot ", m[0], re.I)])
     spelled = []
     for m in SPELLED.finditer(mapped.text):
         for part in SPELLED_PART.finditer(m[0]):
-            word = re.match(r"[A-Za-z]+", part[0])[0]
+            word = re.match(r"[^\W\d_]+", part[0])[0]
             end = part.end() if part.end() < len(m[0]) else part.start() + len(word)
             spelled.append((m.start() + part.start(), m.start() + end, NUMBER_WORDS[word.lower()]))
     return mapped.rewrite(spelled)
