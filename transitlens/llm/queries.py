@@ -1,15 +1,15 @@
 """The corpus operators on a folder of tables, as functions of ``(spark, tables_dir)``.
 
 ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` marks some of them as
-toxic; ``benchmark`` has ``item_id`` and ``text``; ``pages`` has ``page_id``, ``url`` and ``html``.
+toxic or of good quality; ``benchmark`` has ``item_id`` and ``text``; ``pages`` has ``page_id``, ``url`` and ``html``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlens.llm import (decontaminate, exact_dedup, language, mixing, near_dedup, personal_data, sentence_dedup,
-                             suffix_dedup, toxicity, web_archive)
+from transitlens.llm import (decontaminate, exact_dedup, language, manifest, mixing, near_dedup, personal_data, quality,
+                             sentence_dedup, source_audit, suffix_dedup, toxicity, web_archive)
 from transitlens.llm.setup import prepare
 
 
@@ -66,3 +66,18 @@ def web_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for each document."""
     return toxicity.toxicity_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for each document."""
+    return quality.quality_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of a language are from each other, and each one's own terms."""
+    return source_audit.divergence_report(_table(spark, tables_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A hash tree over all documents, and whether it notices changed ones."""
+    return manifest.manifest_report(_table(spark, tables_dir, "documents"))

@@ -47,9 +47,9 @@ def found(df: DataFrame, *first: str | Column) -> DataFrame:
     return df.select(*first, f"{df.columns[-1]}.*")
 
 
-def fold(doc_id: Column) -> Column:
-    """Fold 0 to 3 of a document."""
-    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 4
+def fold(doc_id: Column, folds: int = 4) -> Column:
+    """The fold of a document, from 0."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
 
 
 def fingerprint(text: Column) -> Column:
