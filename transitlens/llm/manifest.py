@@ -100,7 +100,8 @@ def _ways(storey: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         left, right = above["left"][0].as_py(), above["right"][0].as_py()
         sides = pa.list_(pa.string())
         return pa.table({"tree": block["tree"], "block": block["place"], "left": pa.array([own + left for own, _ in ways], sides),
-                         "right": pa.array([own + right for _, own in ways], sides)})
+                         "right": pa.array([own + right for _, own in ways], sides),
+                         "subroot": pa.repeat(above["subroot"][0], len(block))})
 
     return run
 
@@ -121,7 +122,8 @@ def _fold(storey: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 state.update((node + after).encode())
                 node = state.hexdigest()
             roots.append(node)
-        return pa.table({"tree": block["tree"], "doc_id": block["doc_id"], "leaf": block["node"], "proof_sha256": proofs, "folded_root": roots})
+        return pa.table({"doc_id": block["doc_id"], "leaf": block["node"], "subroot": pa.repeat(above["subroot"][0], len(block)),
+                         "proof_sha256": proofs, "folded_root": roots})
 
     return run
 
@@ -140,12 +142,12 @@ def climb(nodes: DataFrame, storey: int = STOREY) -> list[DataFrame]:
     return storeys
 
 
-WAY = "tree string, block long, left array<string>, right array<string>"
+WAY = "tree string, block long, left array<string>, right array<string>, subroot string"
 
 
 def descend(storeys: list[DataFrame], ways: DataFrame, storey: int = STOREY) -> DataFrame:
     """The ways to the root (``tree``, ``block``, ``left`` and ``right`` siblings by level) of the first storey's
-    nodes, given those of the last one's."""
+    nodes, given those of the last one's, whose ``subroot`` they keep."""
     for nodes in reversed(storeys[:-1]):
         ways = _blocks(nodes.select("tree", "place", "size", "node"), storey).cogroup(ways.groupBy("tree", "block")).applyInArrow(_ways(storey), WAY)
     return ways
@@ -192,14 +194,14 @@ def verify(docs: DataFrame, now: Column, storey: int = STOREY) -> DataFrame:
                                    F.count("*").over(W.partitionBy()).alias("size"), "node", F.col("tree").alias("language")).checkpoint()
     top = climb(languages, storey)
     nothing = F.array().cast("array<string>")
-    ways = descend(top, top[-1].select("tree", F.col("place").alias("block"), nothing.alias("left"), nothing.alias("right")), storey)
-    ways = ways.join(languages.select(F.col("place").alias("block"), "language"), "block").select(
-        F.col("language").alias("tree"), F.lit(0).cast("long").alias("block"), "left", "right")
+    ways = descend(top, top[-1].select("tree", F.col("place").alias("block"), nothing.alias("left"), nothing.alias("right"),
+                                       F.lit(None).cast("string").alias("subroot")), storey)
+    ways = ways.drop("subroot").join(languages.select(F.col("place").alias("block"), "language", "node"), "block").select(
+        F.col("language").alias("tree"), F.lit(0).cast("long").alias("block"), "left", "right", F.col("node").alias("subroot"))
     ways = descend(storeys[1:], ways, storey)
     folded = _blocks(leaves, storey).cogroup(ways.groupBy("tree", "block")).applyInArrow(
-        _fold(storey), "tree string, doc_id long, leaf string, proof_sha256 string, folded_root string")
-    subroots = languages.select(F.col("language").alias("tree"), F.col("node").alias("subroot"))
-    return folded.join(subroots, "tree").withColumn("root", top[-1].agg(F.max("node")).scalar()).select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
+        _fold(storey), "doc_id long, leaf string, subroot string, proof_sha256 string, folded_root string")
+    return folded.withColumn("root", top[-1].agg(F.max("node")).scalar()).select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
                                              (F.col("folded_root") == F.col("root")).alias("verified"))
 
 
