@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bike_item, line_item, response, responses_df, road_item
 from transitlens.functions import values
-from transitlens.operators import feeds, responses
+from transitlens.operators import feeds, health, responses
 
 
 def _rows(df, *cols):
@@ -152,6 +152,33 @@ def test_only_standard_json_arrays_are_usable(spark):
     assert {r.poll for r in feeds.road_disruptions_from_json(df).collect()} == {13}
 
 
+def test_values_in_place_of_text_keep_their_characters(spark):
+    odd = {"1.50": "1.50", "1e3": "1e3", "-0": "-0", "12345678901234567890.10": "12345678901234567890.10", "true": "true", "null": None,
+           '{"a": 1}': '{"a": 1}', '[ "x\\"]", {"id" : [1.0, "\\\\"]} ]': '[ "x\\"]", {"id" : [1.0, "\\\\"]} ]', "{\n\t}": "{\n\t}",
+           '"say \\"id\\": 1.50,"': 'say "id": 1.50,', '""': None}
+    items = [f'{{"id" : {v}, "other": {{"id": 1.50}}, "comments":{v}}}' for v in odd]
+    broken = ["01", "1.", "{oops}", '{"a": 1', "+1"]
+    bodies = ["[" + ", ".join(items) + "]", *(f'[{{"id": {v}}}]' for v in broken)]
+    df = responses_df(spark, [response(i, i, "road", 1, 200, b) for i, b in enumerate(bodies)])
+    got = feeds.road_disruptions_from_json(df).orderBy("poll", "pos").collect()
+    assert [(r.poll, r.disruption_id, r.comments) for r in got] == [(0, v, v) for v in odd.values()]
+    assert {r.poll for r in responses.usable_responses(df).collect()} == {0}
+
+
+def test_property_numbers_keep_their_characters(spark):
+    bike = '[{"id": 7.0, "lat": 51.50, "additionalProperties": [{"key": "NbBikes", "value": 1e3}, {"key": "NbDocks", "value": 20.0}]}]'
+    df = responses_df(spark, [response(1, 1, "bike", 1, 200, bike)])
+    row = feeds.bike_points_from_json(df).first()
+    assert (row.bikepoint_id, row.lat, row.bikes_available, row.docks_total) == ("7.0", 51.5, "1e3", "20.0")
+    typed = feeds.bike_rows(df).first()
+    assert (typed.bikes_available, typed.docks_total) == (None, 20)
+
+
+def test_the_text_of_an_empty_array_fills_a_field(spark):
+    df = responses_df(spark, [response(1, 1, "road", 1, 200, '[{"a": "[]", "b": [], "c": "\\": []"}]')])
+    assert _rows(health.feed_field_coverage(df), "field", "present", "filled") == [("a", 1, 1), ("b", 1, 0), ("c", 1, 1)]
+
+
 def test_bodies_are_parsed_once(spark):
     df = responses.usable_responses(responses_df(spark, [response(1, 1, "road", 1, 200, [road_item("A")])]))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
