@@ -157,3 +157,25 @@ def dense_index(df: DataFrame, order: Sequence[str], bucket: Column, out: str =
     offsets = counts.select(_BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     df = df.join(offsets, _BUCKET, "left")
     return df.withColumn(out, (F.col("_offset") + F.col("_rn") - 1).cast("bigint")).drop("_rn", "_offset", _BUCKET)
+
+
+def with_latest(events: DataFrame, states: DataFrame, time: str, order: Sequence[str], bucket: Callable[[str], Column],
+                out: str = "state") -> DataFrame:
+    """Add to each event the struct of the latest state whose ``time`` is not
+    after the event's (NULL before the first one).
+
+    Events and states share the ``time`` column; ``order`` names the state
+    columns that decide between states of one time.  Both are sorted together
+    within a time bucket, and the latest state of each bucket is handed on to
+    the buckets after it, so events are shuffled once and never to one task.
+    """
+    state = F.struct(time, *order, *[c for c in states.columns if c not in (time, *order)])
+    event = F.struct(*_cols(events.columns))
+    both = events.select(time, event.alias("_event")).unionByName(states.select(time, state.alias("_state")), allowMissingColumns=True)
+    both = both.withColumn(_BUCKET, bucket(time))
+    # At the same time, states come before events.
+    so_far = Window.partitionBy(_BUCKET).orderBy(F.col(time), F.col("_event").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = both.groupBy(_BUCKET).agg(F.max("_state").alias("_last")).select(_BUCKET, F.max("_last").over(before).alias("_before"))
+    found = both.withColumn("_latest", F.max("_state").over(so_far)).where("_event IS NOT NULL")
+    return found.join(buckets, _BUCKET).select("_event.*", F.coalesce("_latest", "_before").alias(out))

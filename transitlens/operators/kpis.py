@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens import config
+from transitlens.functions.sequences import time_bucket, with_latest
 from transitlens.functions.values import pct, round2
 
 
@@ -309,3 +310,18 @@ def lowest_bike_stations(bike: DataFrame, n: int = 15) -> DataFrame:
 def first_rows(road: DataFrame, n: int = 20) -> DataFrame:
     """Per poll, the first ``n`` road rows in response order."""
     return road.where(F.col("pos") < n)
+
+
+def road_state_at_alert(alerts: DataFrame, polls: DataFrame, road: DataFrame) -> DataFrame:
+    """Each speed alert with the newest of ``polls`` that is not after it: its
+    time, number of road disruptions and severity index (NULL before the first).
+
+    ``polls`` should be those with a usable road response, so that failed ones
+    are passed over, however old the last one is.
+    """
+    states = polls.join(severity_index(polls, road), "poll").select(
+        F.col("poll_time").alias("timestamp"), "poll", "road_disruption_count", round2(F.col("severity_index")).alias("road_disruption_severity_index"))
+    alert = ["ping_id", "timestamp", "vehicle_id", "location", "speed_kmh"]
+    found = with_latest(alerts.select(alert), states, "timestamp", ["poll"], lambda time: time_bucket(time, 3600))
+    return found.select(*alert, "state.poll", F.col("state.timestamp").alias("poll_time"),
+                        "state.road_disruption_count", "state.road_disruption_severity_index")

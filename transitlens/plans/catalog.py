@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.operators import bikes, feeds, fleet, gps, health, history, kpis, responses, text
-from transitlens.plans import gps_jobs, ops_refresh, ping_tables, state_tables, text_jobs, upkeep
-from transitlens.plans.workspace import job_dir
+from transitlens.operators import bikes, city_map, feeds, fleet, gps, health, history, kpis, responses, text, works
+from transitlens.plans import fleet_reach, gps_jobs, ops_refresh, ping_tables, state_tables, text_jobs, upkeep
+from transitlens.plans.workspace import ensure_checkpoint_root, job_dir
 from transitlens.schemas import ROAD_ROWS
 from transitlens.sources import tables
 from transitlens.sources.csv_io import read_csv_snapshots, write_csv_snapshots
@@ -449,3 +449,51 @@ def curated_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     polls = _polls(spark, tables_dir)
     ops_refresh.write_curated(ops_refresh.flatten(_responses(spark, tables_dir)), polls, path)
     return upkeep.merge_days(spark, path, job_dir(spark, "merged_days"))
+
+
+# ------------------------------------------------ the city in time and space
+
+def _known_pings(spark, d):
+    """Pings of known vehicles, each once and cleaned."""
+    return ping_tables.sort_pings(_gps(spark, d)).where("reason IS NULL")
+
+
+def speed_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed and pings per map tile at every zoom level."""
+    return city_map.speed_map_tiles(_known_pings(spark, tables_dir))
+
+
+def stop_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected areas where several vehicles stood still."""
+    ensure_checkpoint_root(spark)
+    return city_map.stop_hotspots(_known_pings(spark, tables_dir))
+
+
+def works_that_coincide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring disruptions that polls listed together."""
+    return works.works_that_coincide(_road(spark, tables_dir), fleet.disruption_places(_responses(spark, tables_dir)))
+
+
+def reissued_disruptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disruptions that continue an earlier one under a new id."""
+    ensure_checkpoint_root(spark)
+    return works.reissued_disruptions(_road(spark, tables_dir), fleet.disruption_places(_responses(spark, tables_dir)))
+
+
+def supply_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each bike station's usual supply changed."""
+    return bikes.supply_shifts(_bike(spark, tables_dir))
+
+
+def road_state_at_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each speed alert with the road network's state as last polled."""
+    alerts = gps.speed_alerts(gps.dedup_pings(_gps(spark, tables_dir)))
+    usable = history.usable_road_polls(_responses(spark, tables_dir)).select("poll")
+    return kpis.road_state_at_alert(alerts, _polls(spark, tables_dir).join(usable, "poll"), _road(spark, tables_dir))
+
+
+def unique_vehicles_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone and date, about how many vehicles were active in the last 7 and 30 days."""
+    path = job_dir(spark, "fleet_reach")
+    fleet_reach.add_to_reach(spark, _known_pings(spark, tables_dir), path)
+    return fleet_reach.vehicles_in_windows(spark.read.parquet(path))
