@@ -30,8 +30,11 @@ def text_keys(schema: DataType) -> set[str]:
 
 
 def other_than_text(body: Column, keys: set[str]) -> Column:
-    """Whether one of ``keys`` has a value that is neither text nor null."""
-    return body.rlike(rf'(?<!\\)"(?:{"|".join(sorted(keys))})"\s*+:\s*+[^"n\s]')
+    """Whether one of ``keys`` has a value that is neither text nor null.
+
+    Such values are looked for first, and only at one of them the key before it.
+    """
+    return body.rlike(rf'"\s*+:\s*+[^"n\s](?<=(?<!\\)"(?:{"|".join(sorted(keys))})"\s{{0,99}}:\s{{0,99}}.)')
 
 
 def values_as_text(body: Column, keys: set[str]) -> Column:
