@@ -4,16 +4,17 @@ Landing files are written by the test one after another (rows made up for
 the tests or taken from the odd table set); each run processes what has
 landed and stops, and a second run picks up only new files."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
-from tests.helpers import line_item, polls_df, response, responses_df, road_item
+from tests.helpers import T0, line_item, polls_df, response, responses_df, road_item
 from transitlens import schemas
 from transitlens.operators import feeds, gps, health, kpis, text
 from transitlens.sources import tables
-from transitlens.streaming import feed_streams, gps_streams, text_streams
+from transitlens.streaming import feed_streams, gps_streams, text_streams, trip_streams
 
 
 def _land(df, landing, name, mtime):
@@ -171,3 +172,45 @@ def test_window_and_zone_streams_resume_after_restart(spark, tmp_path):
         want.select("location", F.col("w.start"), "pings"))
     counts = {r.location: r["count"] for r in spark.read.parquet(zone[0]).collect()}
     assert counts == {r.location: r["count"] for r in gps.speed_stats_by_location(pings).collect()}
+
+
+def _ping(i, minute, vehicle, late=0.0, speed=50.0, lat=51.5):
+    when = T0 + dt.timedelta(minutes=minute)
+    return i, when, lat, 0.0, speed, vehicle, "z", when + dt.timedelta(minutes=late)
+
+
+def test_trips_are_reported_once_when_no_ping_can_join(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "out", "ckpt"))
+    files = [
+        [_ping(1, 0, "A", lat=51.1), _ping(2, 10, "A", speed=None, lat=51.2), _ping(3, 3, "VEH_0000"), _ping(4, 3, None)],
+        [_ping(2, 10, "A", 5.0, speed=99.0), _ping(5, 5, "A", 10.0, speed=60.0), _ping(6, 20.1, "A"), _ping(7, 6, "A", 10.1)],
+        [_ping(8, 90, "B")], [_ping(9, 180, "B")]]
+    reported = []
+    for i, rows in enumerate(files):
+        _land(spark.createDataFrame(rows, schemas.GPS_PINGS), landing, f"f{i}", 1_700_000_000 + i)
+        q = trip_streams.start_vehicle_sessions_stream(spark, landing, out, ckpt)
+        q.awaitTermination()
+        reported.append({(r.vehicle_id, r.pings) for r in trip_streams.read_trips(spark, out).collect()})
+    assert all(a <= b for a, b in zip(reported, reported[1:]))
+    open_now = trip_streams.open_trips(spark.read.schema(schemas.GPS_PINGS).parquet(landing), gps_streams.stream_watermark(q))
+    got = trip_streams.read_trips(spark, out).unionByName(open_now).orderBy("vehicle_id", "session_start").collect()
+    at = lambda minute: T0 + dt.timedelta(minutes=minute)
+    assert [tuple(r) for r in got] == [
+        ("A", at(0), at(10), 51.1, 0.0, 51.2, 0.0, 3, 60.0), ("A", at(20.1), at(20.1), 51.5, 0.0, 51.5, 0.0, 1, 50.0),
+        ("B", at(90), at(90), 51.5, 0.0, 51.5, 0.0, 1, 50.0), ("B", at(180), at(180), 51.5, 0.0, 51.5, 0.0, 1, 50.0)]
+
+
+def test_alerts_near_works_match_whichever_lands_first(spark, tmp_path):
+    pings, bodies, alerts, out, ckpt = (str(tmp_path / name) for name in ("pings", "responses", "alerts", "out", "ckpt"))
+    works = [road_item("W", point="[0.0,51.504]"), road_item("X", point="[0.0,52]"), road_item("Y"), {"point": "[0.0,51.5]"}]
+    steps = [
+        ([_ping(1, 0, "A", speed=80.0), _ping(2, 121, "A", speed=80.0), _ping(3, 5, "A", speed=60.0)], []),
+        ([], [response(1, 0, "road", 1, 200, works, poll_time=T0)]),
+        ([_ping(4, 120, "B", speed=71.0), _ping(3, 5, "A", 5.0, speed=90.0)], [response(2, 1, "road", 1, 200, works, poll_time=T0 + dt.timedelta(minutes=10))])]
+    for i, (landed, responses) in enumerate(steps):
+        _land(spark.createDataFrame(landed, schemas.GPS_PINGS), pings, f"f{i}", 1_700_000_000 + i)
+        _land(responses_df(spark, responses), bodies, f"f{i}", 1_700_000_000 + i)
+        gps_streams.start_speed_alerts_stream(spark, pings, alerts, f"{ckpt}/alerts").awaitTermination()
+        trip_streams.start_alerts_near_works_stream(spark, alerts, bodies, out, f"{ckpt}/near").awaitTermination()
+    got = trip_streams.read_alerts_near_works(spark, out)
+    assert _sorted(got, ["ping_id", "disruption_id", "speed_kmh"]) == [(1, "W", 80.0), (2, "W", 80.0), (4, "W", 71.0)]
