@@ -207,20 +207,15 @@ def _alike(one: np.ndarray, two: np.ndarray) -> bool:
     return 100 * both >= SIMILARITY * (len(one) + len(two) - both)
 
 
-def settle(cluster: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, texts: pa.ChunkedArray) -> list[tuple[int, int]]:
-    """Links, confirmed on full sets, that join all clusters of the rows that similar pairs join."""
+def candidates(cluster: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, most: int) -> tuple[list[tuple[int, int]], bool]:
+    """Pairs of rows that may be similar and would join their clusters: ``most`` forests of them, the
+    likeliest pairs of each block of rows first.  Second: whether there are more."""
     _, cluster, members = np.unique(cluster, return_inverse=True, return_counts=True)
     # The largest cluster comes last: its rows needn't be compared with each other.
     order = np.lexsort((cluster, members[cluster]))
     cluster, sizes, by_function = cluster[order], sizes[order], np.ascontiguousarray(sketches[order].T)
     least = (SIMILARITY / 100 - DOUBT * np.sqrt(SIMILARITY * (100 - SIMILARITY) / SKETCH) / 100) * SKETCH
-    sets, links, step = {}, [], 128
-
-    def own(i: int) -> np.ndarray:
-        if i not in sets:
-            sets[i] = next(shingle_sets(texts.slice(order[i], 1).combine_chunks()))
-        return sets[i]
-
+    joined, pairs, more, step = [cluster.copy()], [], False, 128
     for i in range(0, len(order) - int(members.max()), step):
         same = np.zeros((len(order[i:i + step]), len(order) - i), np.uint16)
         for k in range(0, SKETCH, 128):
@@ -233,26 +228,40 @@ def settle(cluster: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, texts:
         a, b = a[likely] + i, b[likely] + i
         fits = (a < b) & (np.minimum(sizes[a], sizes[b]) * 100 >= SIMILARITY * np.maximum(sizes[a], sizes[b]))
         a, b = a[fits], b[fits]
-        while len(a):
-            for x, y in zip(a[:1000].tolist(), b[:1000].tolist()):
-                if cluster[x] != cluster[y] and _alike(own(x), own(y)):
-                    cluster[cluster == cluster[x]] = cluster[y]
-                    links.append((order[x], order[y]))
-            a, b = a[1000:], b[1000:]
-            apart = cluster[a] != cluster[b]
-            a, b = a[apart], b[apart]
-    return links
-
-
-def _settle(batches) -> Iterator[pa.RecordBatch]:
+        for forest in range(most):
+            if forest == len(joined):
+                joined.append(cluster.copy())
+            own, unused = joined[forest], []
+            while len(a):
+                x, y = own[a], own[b]
+                apart = np.flatnonzero(x != y)
+                if not len(apart):
+                    unused.append((a, b))
+                    break
+                first = apart[0]
+                unused.append((a[:first], b[:first]))
+                own[own == x[first]] = y[first]
+                pairs.append((order[a[first]], order[b[first]]))
+                a, b = a[first + 1:], b[first + 1:]
+            a, b = (np.concatenate(side) for side in zip(*unused)) if unused else (a, b)
+        more |= len(a) > 0
+    return pairs, more
+
+
+def _candidates(batches, most: int) -> Iterator[pa.RecordBatch]:
+    """Candidate pairs ``a``, ``b`` of each part and, with no pair, the ``node`` whose part has more."""
     for table, cuts in _whole_nodes(batches):
-        doc, sizes, cluster = (table.column(i).to_numpy() for i in (1, 2, 4))
-        sketches, out = _sketches(table.column(3)), [np.zeros((0, 2), np.int64)]
+        doc, sizes, cluster, node = (table.column(i).to_numpy() for i in (1, 2, 4, 5))
+        sketches, out, again = _sketches(table.column(3)), [np.zeros((0, 2), np.int64)], []
         for i, j in zip(cuts[:-1], cuts[1:]):
-            links = settle(cluster[i:j], sizes[i:j], sketches[i:j], table.column(5).slice(i, j - i))
-            out.append(doc[i:j][np.array(links, np.int64).reshape(-1, 2)])
-        links = np.concatenate(out)
-        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+            pairs, more = candidates(cluster[i:j], sizes[i:j], sketches[i:j], most)
+            out.append(doc[i:j][np.array(pairs, np.int64).reshape(-1, 2)])
+            again += [node[i]] * more
+        pairs = np.concatenate(out)
+        none = lambda n: pa.nulls(n, pa.int64())
+        yield pa.RecordBatch.from_arrays([
+            pa.concat_arrays([none(len(pairs)), pa.array(again, pa.int64())]), pa.concat_arrays([pa.array(pairs[:, 0]), none(len(again))]),
+            pa.concat_arrays([pa.array(pairs[:, 1]), none(len(again))])], names=["node", "a", "b"])
 
 
 def _confirm(batches) -> Iterator[pa.RecordBatch]:
@@ -261,22 +270,40 @@ def _confirm(batches) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
 
+def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets of shingles are similar."""
+    first = pairs.join(docs, F.col("a") == F.col("doc_id")).select("a", "b", F.col("text").alias("one"))
+    both = first.join(docs, F.col("b") == F.col("doc_id")).select("a", "b", "one", F.col("text").alias("two"))
+    return both.mapInArrow(_confirm, "a long, b long").distinct().checkpoint()
+
+
 def settle_open(waiting: DataFrame, links: DataFrame, own: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links that are still missing between documents of the ``waiting`` nodes (``node``, ``doc``
-    and the number ``n`` of documents by which a node is cut).
-
-    A large node is cut into parts, and every two parts meet in a task."""
-    clusters = components(links).select(F.col("node").alias("doc"), "component")
-    waiting = waiting.join(clusters, "doc", "left").select("node", "doc", "n", F.coalesce("component", "doc").alias("cluster")).checkpoint()
-    apart = waiting.groupBy("node").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).filter("low < high").select("node").checkpoint()
-    parts = F.ceil(F.col("n") / NODE_ROWS)
-    cut = waiting.join(apart, "node").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("doc", "node"), "parts"))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda i: (i != F.col("part")) | (F.col("parts") == 1))
-    met = cut.withColumn("other", F.explode(others)).select(
-        F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node"), "doc", "cluster")
-    rows = met.join(own.select("doc", "n_shingles", "sketch"), "doc").join(docs, F.col("doc") == F.col("doc_id")).select(
-        "node", "doc", "n_shingles", "sketch", "cluster", "text")
-    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(_settle, "a long, b long")
+    """The ``links`` and those that are still missing between documents of the ``waiting`` nodes
+    (``node``, ``doc`` and the number ``n`` of documents by which a node is cut).
+
+    A large node is cut into parts, and every two parts meet in a task, with sketches alone.  Only the
+    texts of pairs that may join two clusters are compared.  If that leaves clusters apart that have
+    further such pairs, more are taken in the next turn, until there are none."""
+    waiting, most = waiting.checkpoint(), FORESTS
+    while True:
+        clusters = components(links).select(F.col("node").alias("doc"), "component")
+        clustered = waiting.join(clusters, "doc", "left").select("node", "doc", "n", F.coalesce("component", "doc").alias("cluster")).checkpoint()
+        apart = clustered.groupBy("node").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).filter("low < high").select("node").checkpoint()
+        if apart.isEmpty():
+            return links
+        parts = F.ceil(F.col("n") / NODE_ROWS)
+        cut = clustered.join(apart, "node").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("doc", "node"), "parts"))
+        others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda i: (i != F.col("part")) | (F.col("parts") == 1))
+        met = cut.withColumn("other", F.explode(others)).select(
+            F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("met"), "doc", "cluster", "node")
+        rows = met.join(own.select("doc", "n_shingles", "sketch"), "doc").select("met", "doc", "n_shingles", "sketch", "cluster", "node")
+        found_pairs = rows.repartition("met").sortWithinPartitions("met").mapInArrow(
+            partial(_candidates, most=most), "node long, a long, b long").checkpoint()
+        links = links.union(confirmed(found_pairs.filter("node is null").select("a", "b").distinct(), docs)).distinct().checkpoint()
+        again = found_pairs.filter("node is not null").select("node").distinct()
+        if again.isEmpty():
+            return links
+        waiting, most = waiting.join(again, "node").checkpoint(), most * 4
 
 
 def link_similar(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -300,10 +327,7 @@ def link_similar(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = compared.filter("b is not null").select("a", "b").distinct().checkpoint()
     waiting = compared.filter("b is null").select("node", F.col("a").alias("doc"), F.lit(1).cast("long").alias("n"))
     waiting = waiting if crowded is None else waiting.union(crowded)
-    first = pairs.join(docs, F.col("a") == F.col("doc_id")).select("a", "b", F.col("text").alias("one"))
-    both = first.join(docs, F.col("b") == F.col("doc_id")).select("a", "b", "one", F.col("text").alias("two"))
-    links = both.mapInArrow(_confirm, "a long, b long").distinct().checkpoint()
-    links = links.union(settle_open(waiting, links, own, docs)).distinct()
+    links = settle_open(waiting, confirmed(pairs, docs), own, docs)
     return rows.select("doc_id", "n_shingles").join(members, "doc_id", "left"), links
 
 
