@@ -2,6 +2,8 @@
 
 import random
 import re
+import time
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -37,14 +39,32 @@ def test_plain_spans_equal_the_patterns():
     ("Tel. +4 neun eins sieben fünf 5 null zwei drei vier acht bitte", "+4 neun eins sieben fünf 5 null zwei drei vier acht"),
     ("tél. +3 trois un deux quatre 5 zéro sept huit neuf six merci", "+3 trois un deux quatre 5 zéro sept huit neuf six"),
     ("tel. +3 cuatro uno dos tres 5 cero siete ocho nueve seis gracias", "+3 cuatro uno dos tres 5 cero siete ocho nueve seis"),
-    ("see jо@exаmple.com", "jо@exаmple.com"), ("look at the dot there", None), ("", None)])
+    ("Please register at example.com", None), ("She works at booking.com", None), ("Prices start at amazon.de", None),
+    ("We met at paypal.com", None), ("Contact us at example.com", None), ("try jo.doe at example.com", "jo.doe at example.com"),
+    ("write to jo at example.com", "jo at example.com"), ("see jо@exаmple.com", "jо@exаmple.com"), ("look at the dot there", None), ("", None)])
 def test_disguised_spans_map_back_to_the_source(text, disguised):
     spans = [text[s.start:s.end] for s in all_spans(text, plain_spans(text))]
     assert spans == ([disguised] if disguised else [])
 
 
+def test_long_texts_take_time_in_proportion():
+    for piece in ("a.", "a ", " ", "1 ", "a at ", "a@", "a dot ", "[ ", "one two ", "1.1."):
+        text = "€ (at) " + piece * (1_000_000 // len(piece))
+        started = time.process_time()
+        all_spans(text, plain_spans(text))
+        assert time.process_time() - started < 20, piece
+
+
 def test_personal_data_report_keeps_every_row(docs):
-    assert personal_data.personal_data_report(docs).count() == docs.count()
+    # Made-up data, plain and disguised.
+    text = "é jo@example.com, 10.0.0.1 or ann at example dot org, +44 20 7946 0958"
+    rows = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame([(50, text)], "doc_id long, text string"))
+    got = personal_data.personal_data_report(rows).collect()
+    (row,) = [r for r in got if r.doc_id == 50]
+    plain = ["email:2:16", "ip:18:26", "phone:54:70"]
+    assert len(got) == rows.count() and (row.n_email, row.n_ip, row.n_card, row.n_phone) == (1, 1, 0, 1)
+    assert row.spans == ",".join(plain[:2] + ["email:30:52"] + plain[2:]) and row.base_sha256 == sha256(",".join(plain).encode()).hexdigest()
+    assert personal_data.personal_data_report(docs.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("block_windows", [1000, 3])

@@ -13,6 +13,7 @@ import bisect
 import hashlib
 import re
 import unicodedata
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -92,10 +93,11 @@ _number = "|".join(NUMBER_WORDS)
 #: Six or more digits in a row, some as words (in plain text, three at least).
 SPELLED = re.compile(rf"\b(?:(?:{_number}|[0-9]+)[ .,-]{{1,2}}){{5,}}(?:{_number}|[0-9]+)\b", re.I)
 SPELLED_PART = re.compile(rf"(?:{_number})\b[ ,]*", re.I)
-SIGNS = re.compile(r"\s*(?:[\[({<]\s*(?P<sign>at|dot|punkt|arroba|arobase|point|punto)\s*[\])}>])\s*", re.I)
-#: Without brackets the words are common, so they count only in the form of an address.
-SPOKEN = re.compile(r"\b[A-Za-z0-9_%+-]+(?:(?: dot |\.)[A-Za-z0-9_%+-]+)*(?P<at> at |@)[A-Za-z0-9-]+"
-                    r"(?:(?: dot |\.)[A-Za-z0-9-]+)+\b", re.I)
+SIGNS = re.compile(r"(?<!\s)\s*(?:[\[({<]\s*(?P<sign>at|dot|punkt|arroba|arobase|point|punto)\s*[\])}>])\s*", re.I)
+#: Without brackets the words are common, so they count only in the form of an address: what follows
+#: the name, and the name itself, read backwards from there.
+SPOKEN = re.compile(r"(?P<at> at |@)[A-Za-z0-9-]+(?:(?: dot |\.)[A-Za-z0-9-]+)+\b", re.I)
+SPOKEN_NAME = re.compile(r"[A-Za-z0-9_%+-]+(?:(?: tod |\.)[A-Za-z0-9_%+-]+)*\b", re.I)
 SPOKEN_IP = re.compile(r"(?<![0-9.])[0-9]{1,3}(?:(?: dot |\.)[0-9]{1,3}){3}(?![0-9])", re.I)
 AT_WORDS = {"at", "arroba", "arobase"}
 #: Last parts of domains that an address spoken without brackets may have: common ones and those of countries.
@@ -111,6 +113,8 @@ SPOKEN_ENDS = set("""com org net edu gov mil int info biz name pro app dev xyz o
 BEFORE_SITES = set("""us me it them him her you this that these those more is are was were be been look looking available online
     visit found find here there out up and or now live website site page information info details only free store shop sold
     hosted published posted located based read seen see""".split())
+#: What shows that a single word before "at" and a site is a name: a word that asks to write to it.
+CUE = re.compile(r"\b(?:e-?mails?|mail|write|ask|contact|schreib\w*|frag\w*|écri\w*|escrib\w*|correo|courriel)(?: (?:to|an|à|a))?:? $", re.I)
 #: A quick look for an address with " at " and plain dots.
 SPOKEN_AT = re.compile(r" at [a-z0-9-]+\.[a-z0-9]", re.I)
 #: Characters past the accented letters of Latin and the usual punctuation.
@@ -182,6 +186,29 @@ def _latin(c: str) -> str:
     return str(unicodedata.digit(c, c))
 
 
+def spoken_addresses(text: str) -> Iterator[list[tuple[int, int, str]]]:
+    """For each address spoken without brackets, its spoken signs and what they stand for.
+
+    A site may follow "at" in any sentence.  If its dots are plain, the name before must have a dot or a
+    digit, or a word before it must ask to write to it.
+    """
+    last = 0
+    for m in SPOKEN.finditer(text):
+        name = SPOKEN_NAME.match(text[last:m.start()][::-1])
+        last, start = m.end(), m.start() - (name.end() if name else 0)
+        end = re.split("[ .]", m[0])[-1]
+        if not name or end.lower() not in SPOKEN_ENDS:
+            continue
+        own = text[start:m.start()]
+        if " dot " not in text[start:last].lower():
+            # With a capital after the dot, two sentences may lack the space between them.
+            evidence = re.search("[0-9._]", own) or CUE.search(text[max(0, start - 40):start])
+            if m["at"] == "@" or end != end.lower() or own.lower() in BEFORE_SITES or not evidence:
+                continue
+        yield [(start + part.start(), start + part.end(), "@" if part[1].lower() == "at" else ".")
+               for part in re.finditer(r" (at|dot) ", text[start:last], re.I)]
+
+
 def undisguise(text: str) -> Mapped:
     """Run the transducers, one after the other, over the text."""
     # One character for one: places don't move.
@@ -190,24 +217,16 @@ def undisguise(text: str) -> Mapped:
         mapped.text = text.translate({ord(c): _latin(c) for c in set(text) if ord(c) > 0x36F})
     signs = [(m.start(), m.end(), "@" if m["sign"].lower() in AT_WORDS else ".") for m in SIGNS.finditer(mapped.text)]
     mapped = mapped.rewrite(signs)
-    spoken = []
-    for m in SPOKEN.finditer(mapped.text):
-        end, plain = re.split("[ .]", m[0])[-1], " dot " not in m[0].lower()
-        if end.lower() not in SPOKEN_ENDS:
-            continue
-        # With plain dots it may be a site, or two sentences without a space between them.
-        if plain and (m["at"] == "@" or end != end.lower() or m[0].partition(" ")[0].lower() in BEFORE_SITES):
-            continue
-        for part in re.finditer(r" (at|dot) ", m[0], re.I):
-            spoken.append((m.start() + part.start(), m.start() + part.end(), "@" if part[1].lower() == "at" else "."))
+    spoken = [part for address in spoken_addresses(mapped.text) for part in address]
     mapped = mapped.rewrite(spoken)
     mapped = mapped.rewrite([(m.start() + dot.start(), m.start() + dot.end(), ".") for m in SPOKEN_IP.finditer(mapped.text)
                              for dot in re.finditer(" dot ", m[0], re.I)])
     spelled = []
     for m in SPELLED.finditer(mapped.text):
-        for part in SPELLED_PART.finditer(m[0]):
+        whole = m[0]
+        for part in SPELLED_PART.finditer(whole):
             word = re.match(r"[^\W\d_]+", part[0])[0]
-            end = part.end() if part.end() < len(m[0]) else part.start() + len(word)
+            end = part.end() if part.end() < len(whole) else part.start() + len(word)
             spelled.append((m.start() + part.start(), m.start() + end, NUMBER_WORDS[word.lower()]))
     return mapped.rewrite(spelled)
 
@@ -221,7 +240,13 @@ def all_spans(text: str, plain: list[Span]) -> list[Span]:
         return plain
     more = [Span(*mapped.source(s.start, s.end), s.kind) for s in plain_spans(mapped.text)]
     taken = {kind: [s for s in plain if s.kind == kind] for kind in KINDS}
-    return in_order(plain + [s for s in more if not any(s.start < t.end and t.start < s.end for t in taken[s.kind])])
+
+    def free(span: Span) -> bool:
+        # Spans of a kind don't overlap, so the last that begins before this one's end decides.
+        before = bisect.bisect_left(taken[span.kind], span.end, key=lambda s: s.start)
+        return before == 0 or taken[span.kind][before - 1].end <= span.start
+
+    return in_order(plain + [s for s in more if free(s)])
 
 
 SCHEMA = ("n_email long, n_ip long, n_card long, n_phone long, plain array<struct<start: int, end: int, kind: string>>, "
