@@ -118,9 +118,26 @@ def test_toxic_documents_of_held_out_labels(corpus_spark, docs):
     rate = {r.toxic: r.rate for r in found.filter("held_out").groupBy("toxic").agg(F.avg("predicted").alias("rate")).collect()}
     assert rate[1] > 0.85 and rate[0] < 0.03
     none = corpus_spark.createDataFrame([], "doc_id long, toxic int")
+    assert toxicity.toxicity_report(docs.limit(0), none).count() == 0
     assert toxicity.toxicity_report(docs, none).count() == docs.count()
 
 
+def test_short_and_wholly_toxic_texts_score_high(corpus_spark):
+    # Made-up texts: the words "vile" and "foul" mark the toxic ones.
+    draw, plain = random.Random(8), [f"word{i}" for i in range(300)]
+    rows = []
+    for i in range(1200):
+        words = draw.choices(plain, k=draw.randint(20, 200))
+        for _ in range(3 * (i % 4 == 0)):
+            words.insert(draw.randrange(len(words)), draw.choice(["vile", "foul"]))
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    odd = {2000: "vile", 2001: "foul vile", 2002: "Vile word7", 2003: "vile " * 50, 2004: "word7", 2005: "new", 2006: "word1 word2", 2007: "", 2008: None}
+    texts = corpus_spark.createDataFrame([r[:2] for r in rows] + list(odd.items()), "doc_id long, text string")
+    labels = corpus_spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.toxicity_report(texts, labels).collect() if r.doc_id >= 2000}
+    assert got == {i: int(i < 2004) for i in odd}
+
+
 def test_mix_meets_targets_and_repeats_alike(corpus_spark):
     documents = corpus_spark.read.parquet(f"{tables_dir('sf0.01')}/documents.parquet")
     report = mixing.mixing_report(documents).toPandas().sort_values("doc_id")

@@ -1,23 +1,22 @@
 """Toxicity of texts from two Kneser-Ney word models.
 
 One model is fitted to toxic texts, one to ordinary ones.  Each takes a discount
-off its words' counts and hands what it saves to a distribution both share: in
+off its words' counts and hands what it saves to a lower-order distribution that both share: in
 how many different texts of either class a word occurs.  A word that training
 saw rarely or never thus gets nearly the same probability from both and says
-little.
+little.  Only words that some class has more often than the discount differ from
+the rest, so these alone, with their full hashes, go to the tasks that score.
 
-A text is compared word by word.  Its subject and language move all its words the
-same way, so the difference of log-likelihoods that its middle word has is taken
-off first; what then clearly speaks for the toxic model is summed and divided
-by the text's length.  A logistic curve, fitted to texts neither model has seen,
-turns that into a score.
-
-Words are counted in a fixed number of hashed bins, which bounds the models' size.
+A text is scored by the difference of its log-likelihoods in both models, divided by its
+length, and by the part of it that comes from words that clearly speak for the toxic model, as
+a few such words are enough in a long text.  A logistic curve over both, fitted to texts neither
+model has seen, turns them into a score.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +26,9 @@ from pyspark.sql import functions as F
 from transitlens.llm import text_arrays as ta
 from transitlens.llm.rows import HELD_OUT, fold, found, map_texts
 
-WORD_BITS = 18
-DISCOUNT = 4.0
-#: Nats by which a word must speak for the toxic model to count.
-CLEAR = 2.0
+DISCOUNT = 2.0
+#: Nats by which a word must speak for the toxic model to be clear.
+CLEAR = 1.5
 #: Of the four folds of documents, that which fits the logistic curve.
 CURVE_FOLD = 3
 #: Labelled rows, ordinary and toxic, that the curve is fitted to at most (about), chosen by a hash of the id.
@@ -38,90 +36,109 @@ CURVE_ROWS = (15_000, 5_000)
 THRESHOLD = 0.3
 
 
-def _bins(block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
-    """Bins of a block's words, and each row's first word."""
-    words = ta.words(block, ta.ALNUM)
-    return (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), words.offsets
+class Odds(NamedTuple):
+    """Log-odds of toxic against ordinary text for known words, in order of their hashes, and for all others."""
+
+    words: np.ndarray
+    known: np.ndarray
+    other: float
 
+    def of(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.full(len(words), self.other)
+        at = np.searchsorted(self.words, words).clip(max=len(self.words) - 1)
+        return np.where(self.words[at] == words, self.known[at], self.other)
 
-def _bin_sets(texts: pa.Array) -> dict[str, pa.Array]:
-    """The different word bins of each text."""
-    bins, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+
+def _word_sets(texts: pa.Array) -> dict[str, pa.Array]:
+    """The different words of each text, as hashes."""
+    words, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
     for block in ta.blocks(texts):
-        words, offsets = _bins(block)
-        once = np.unique((np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)) << WORD_BITS) | words)
-        bins.append((once & ((1 << WORD_BITS) - 1)).astype(np.int32))
-        sizes.append(np.bincount(once >> WORD_BITS, minlength=len(offsets) - 1))
+        found_words = ta.words(block, ta.ALNUM)
+        for a, b in zip(found_words.offsets[:-1], found_words.offsets[1:]):
+            own = np.unique(found_words.hashes[a:b])
+            words.append(ta.signed(own))
+            sizes.append(np.array([len(own)]))
     offsets = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
-    return {"bins": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(bins)))}
+    return {"words": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(words)))}
+
 
+#: Counts of a word: in ordinary and toxic texts outside the curve's fold, and in all.
+COUNTS = ("ordinary", "toxic", "all_ordinary", "all_toxic")
 
-def count_words(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """In how many different texts each word bin occurs: by whether the text is in the
-    fold of the curve, by ``toxic`` (0 or 1), and by bin.
 
-    All labelled documents count, copies of a text once.  Only their ids, hashes and word
-    bins are joined with the labels, never whole texts."""
+def count_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """In how many different texts of each class each ``word`` occurs (``COUNTS``).
+
+    All labelled documents count, copies of a text once.  Only their ids, hashes and words'
+    hashes are joined with the labels, never whole texts."""
     texts = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("one"), F.crc32(F.col("text").cast("binary")).alias("two"))
     different = texts.join(labels, "doc_id").groupBy("one", "two", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    bins = found(map_texts(docs.filter(fold(F.col("doc_id")) != HELD_OUT), "bins array<int>", _bin_sets), "doc_id")
-    # Labels are the small side and spread evenly, so the bins needn't be sorted to meet them.
-    rows = bins.join(different.select("doc_id", "toxic").hint("shuffle_hash"), "doc_id").select(
-        (fold(F.col("doc_id")) == CURVE_FOLD).cast("int").alias("curve"), "toxic", F.explode("bins").alias("bin"))
-    table = rows.groupBy("curve", "toxic", "bin").count().toArrow()
-    counts = np.zeros((2, 2, 1 << WORD_BITS))
-    counts[tuple(table.column(i).to_numpy() for i in range(3))] = table.column(3).to_numpy()
-    return counts
-
-
-def fit(counts: np.ndarray) -> np.ndarray:
-    """By word bin, the log-odds of toxic against ordinary text, from the number of texts
-    of either class that have it.  Without texts of both classes no word says anything."""
-    total = counts.sum(axis=1, keepdims=True)
+    words = found(map_texts(docs.filter(fold(F.col("doc_id")) != HELD_OUT), "words array<long>", _word_sets), "doc_id")
+    # Labels are the small side and spread evenly, so the words needn't be sorted to meet them.
+    rows = words.join(different.select("doc_id", F.col("toxic").alias("label")).hint("shuffle_hash"), "doc_id").select(
+        (fold(F.col("doc_id")) == CURVE_FOLD).alias("curve"), "label", F.explode("words").alias("word"))
+    return rows.groupBy("word").agg(
+        *(F.count_if((F.col("label") == y) & ~F.col("curve")).alias(COUNTS[y]) for y in (0, 1)),
+        *(F.count_if(F.col("label") == y).alias(COUNTS[y + 2]) for y in (0, 1)))
+
+
+def fit(counts: DataFrame, ordinary: str = "all_ordinary", toxic: str = "all_toxic") -> Odds:
+    """The log-odds of words from the number of texts of either class that have them.  Without
+    texts of both classes no word says anything."""
+    both = [ordinary, toxic]
+    sums = counts.agg(F.count_if(F.greatest(*both) > 0), *(F.coalesce(F.sum(c), F.lit(0)) for c in both),
+                      *(F.coalesce(F.sum(F.greatest(F.col(c) - DISCOUNT, F.lit(0))), F.lit(0)) for c in both)).first()
+    total, kept_total = np.array(sums[1:3], float), np.array(sums[3:5], float)
     if not total.all():
-        return np.zeros(1 << WORD_BITS, np.float32)
-    shared = counts.sum(axis=0) + 0.1
-    kept = np.maximum(counts - DISCOUNT, 0)
-    likely = (kept + (total - kept.sum(axis=1, keepdims=True)) * shared / shared.sum()) / total
-    return np.log(likely[1] / likely[0]).astype(np.float32)
-
-
-def _compare(texts: pa.Array, odds: np.ndarray) -> dict[str, pa.Array]:
-    evidence = [np.zeros(0)]
+        return Odds(np.zeros(0, np.uint64), np.zeros(0), 0.0)
+    saved = (total - kept_total) / total
+    table = counts.filter(F.greatest(*both) > DISCOUNT).select("word", *both).toArrow()
+    own = np.stack([table.column(c).to_numpy().astype(float) for c in both])
+    shared = (own.sum(axis=0) + 0.1) / (total.sum() + 0.1 * sums[0])
+    likely = np.maximum(own - DISCOUNT, 0) / total[:, None] + saved[:, None] * shared
+    words = table.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return Odds(words[order], np.log(likely[1] / likely[0])[order], float(np.log(saved[1] / saved[0])))
+
+
+def _compare(texts: pa.Array, odds: Odds) -> dict[str, pa.Array]:
+    ratios, clear = [np.zeros(0)], [np.zeros(0)]
     for block in ta.blocks(texts):
-        words, offsets = _bins(block)
-        n = np.diff(offsets)
-        row, says = np.repeat(np.arange(len(n)), n), odds[words]
-        middle = says[np.lexsort((says, row))][np.minimum(offsets[:-1] + n // 2, len(says) - 1)] if len(says) else np.zeros(len(n))
-        says = says - middle[row]
-        evidence.append(np.bincount(row, np.where(says > CLEAR, says, 0), len(n)) / n.clip(min=1))
-    return {"evidence": pa.array(np.concatenate(evidence), pa.float64())}
+        words = ta.words(block, ta.ALNUM)
+        n = np.diff(words.offsets)
+        row, says = np.repeat(np.arange(len(n)), n), odds.of(words.hashes)
+        ratios.append(np.bincount(row, says, len(n)) / n.clip(min=1))
+        clear.append(np.bincount(row, np.where(says > CLEAR, says, 0), len(n)) / n.clip(min=1))
+    return {"ratio": pa.array(np.concatenate(ratios), pa.float64()), "clear": pa.array(np.concatenate(clear), pa.float64())}
 
 
-def compare(docs: DataFrame, odds: np.ndarray, keep=("doc_id",)) -> DataFrame:
-    """The ``keep`` columns and ``evidence``: the nats, for each word of the text,
-    that clearly speak for the toxic model; 0 for texts without words."""
-    return found(map_texts(docs, "evidence double", partial(_compare, odds=odds), keep=keep), *keep)
+def compare(docs: DataFrame, odds: Odds, keep=("doc_id",)) -> DataFrame:
+    """The ``keep`` columns, ``ratio``, the nats by which both models differ for each word of the text, and
+    ``clear``, those of words that clearly speak for the toxic one; 0 for texts without words."""
+    return found(map_texts(docs, "ratio double, clear double", partial(_compare, odds=odds), keep=keep), *keep)
 
 
-def fit_curve(x: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from ``x`` to labels, by Newton's
-    method with a slight pull to 0."""
-    columns, weights, pull = np.stack([x, np.ones(len(x))], axis=1), np.zeros(2), np.full(2, 0.01)
+def fit_curve(x: np.ndarray, toxic: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Slopes, one for each column of ``x``, and offset of the logistic curve from ``x`` to
+    labels, by Newton's method with a slight pull to 0."""
+    columns = np.column_stack([x, np.ones(len(x))])
+    weights, pull = np.zeros(columns.shape[1]), np.full(columns.shape[1], 0.01)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(columns @ weights, -30, 30)))
         curvature = (columns * (p * (1 - p))[:, None]).T @ columns + np.diag(pull)
         step = np.linalg.solve(curvature, columns.T @ (toxic - p) - pull * weights)
         weights = weights + np.clip(step, -2, 2)
-    return float(weights[0]), float(weights[1])
+    return weights
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document from 0 to 1; labels of held-out documents are never
-    read.  Texts without words get what the curve gives to no evidence."""
+    read.  Texts without words get what the curve gives to no evidence.  Repeated rows are scored
+    each; of several labels for one id, toxic counts."""
     labels = labels.filter(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id")) != HELD_OUT)).groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic"))
-    counts = count_words(docs, labels)
+    counts = count_words(docs, labels).checkpoint()
 
     curve = labels.filter(fold(F.col("doc_id")) == CURVE_FOLD)
     sizes = {r["toxic"]: r["count"] for r in curve.groupBy("toxic").count().collect()}
@@ -129,12 +146,13 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     sample = curve.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.when(F.col("toxic") == 1, limit[1]).otherwise(limit[0]))
     # The ids of so few rows can go to every task, so no text has to move.
     known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    strength = F.log(F.col("evidence") + 1e-3)
-    seen = compare(known, fit(counts[0]), keep=("toxic",)).select(strength.alias("x"), "toxic").toArrow()
-    slope, offset = fit_curve(seen["x"].to_numpy(), seen["toxic"].to_numpy().astype(float))
+    strength = F.log(F.col("clear") + 1e-3)
+    seen = compare(known, fit(counts, "ordinary", "toxic"), keep=("toxic",)).select(strength.alias("x"), "ratio", "toxic").toArrow()
+    x = np.column_stack([seen["x"].to_numpy(), seen["ratio"].to_numpy()])
+    by_strength, by_ratio, offset = fit_curve(x, seen["toxic"].to_numpy().astype(float)).tolist()
 
     # With the curve known, its rows can teach words too.
-    score = 1 / (1 + F.exp(-(strength * slope + offset)))
-    return compare(docs, fit(counts.sum(axis=0))).select(
+    score = 1 / (1 + F.exp(-(strength * by_strength + F.col("ratio") * by_ratio + offset)))
+    return compare(docs, fit(counts)).select(
         "doc_id", (fold(F.col("doc_id")) == HELD_OUT).alias("held_out"), score.alias("score"),
-        F.when(score >= THRESHOLD, 1).otherwise(0).alias("predicted"), "evidence")
+        F.when(score >= THRESHOLD, 1).otherwise(0).alias("predicted"), "ratio", "clear")
