@@ -22,14 +22,15 @@ def components(links: DataFrame) -> DataFrame:
     smaller ones, until each component is a star around its smallest node.  Long chains
     shrink fast, and a node with very many links is only ever aggregated.
     """
+    count = lambda some: some.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct().checkpoint()
-    state = None
+    state = count(links)
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
         larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = _to_smallest(larger.distinct()).checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        links = _to_smallest(larger).checkpoint()
+        now = count(links)
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 links.select("b", "b").distinct())

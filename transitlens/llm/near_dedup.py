@@ -261,30 +261,39 @@ def _confirm(batches) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
 
-def settle_open(waiting: DataFrame, links: DataFrame, own: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links that are still missing between documents of the ``waiting`` nodes (``node``, ``doc``
-    and the number ``n`` of documents by which a node is cut).
-
-    A large node is cut into parts, and every two parts meet in a task."""
-    clusters = components(links).select(F.col("node").alias("doc"), "component")
-    waiting = waiting.join(clusters, "doc", "left").select("node", "doc", "n", F.coalesce("component", "doc").alias("cluster")).checkpoint()
-    apart = waiting.groupBy("node").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).filter("low < high").select("node").checkpoint()
-    parts = F.ceil(F.col("n") / NODE_ROWS)
-    cut = waiting.join(apart, "node").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("doc", "node"), "parts"))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda i: (i != F.col("part")) | (F.col("parts") == 1))
-    met = cut.withColumn("other", F.explode(others)).select(
-        F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node"), "doc", "cluster")
+def settle_open(waiting: DataFrame, clusters: DataFrame, own: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links that are still missing between documents of the ``waiting`` nodes (``node``, ``doc``).
+
+    Only documents outside a node's largest cluster have something to find.  Cut into blocks, they
+    meet each part of the largest cluster and each other; that cluster never meets itself, so a large
+    group with a few documents apart is sent once."""
+    known = clusters.select(F.col("node").alias("doc"), "component")
+    waiting = waiting.join(known, "doc", "left").select("node", "doc", F.coalesce("component", "doc").alias("cluster")).checkpoint()
+    blocks = lambda n: F.ceil(n / NODE_ROWS)
+    open_nodes = waiting.groupBy("node", "cluster").agg(F.count("*").alias("n")).groupBy("node").agg(
+        F.max(F.struct("n", "cluster")).alias("largest"), F.sum("n").alias("n")).filter("n > largest.n").select(
+        "node", F.col("largest.cluster").alias("largest"), blocks(F.col("largest.n")).alias("parts"),
+        blocks(F.col("n") - F.col("largest.n")).alias("blocks")).checkpoint()
+    inside, place = F.col("cluster") == F.col("largest"), F.xxhash64("doc", "node")
+    block, upto = F.pmod(place, "blocks"), lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    task = lambda kind, one, two: F.xxhash64("node", F.lit(kind), one, two)
+    with_largest = F.when(inside, F.transform(upto("blocks"), lambda i: task("largest", i, F.pmod(place, "parts")))).otherwise(
+        F.transform(upto("parts"), lambda i: task("largest", block, i)))
+    with_others = F.when(inside, F.array().cast("array<long>")).otherwise(F.transform(
+        F.filter(upto("blocks"), lambda i: i != block), lambda i: task("others", F.least(block, i), F.greatest(block, i))))
+    met = waiting.join(open_nodes, "node").select(F.explode(F.concat(with_largest, with_others)).alias("node"), "doc", "cluster")
     rows = met.join(own.select("doc", "n_shingles", "sketch"), "doc").join(docs, F.col("doc") == F.col("doc_id")).select(
         "node", "doc", "n_shingles", "sketch", "cluster", "text")
     return rows.repartition("node").sortWithinPartitions("node").mapInArrow(_settle, "a long, b long")
 
 
 def link_similar(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents and the links between them.
+    """Documents and the groups that similar pairs link them to.
 
     First: ``doc_id``, ``n_shingles`` and ``doc``, the smallest id among documents with the same
-    shingles (documents without any, as null and empty texts, have none and no links).  Second: pairs ``a``,
-    ``b`` of such ids, confirmed on full sets, which connect all that similar pairs connect.
+    shingles (documents without any, as null and empty texts, have none and no links).  Second: ``node``,
+    such an id that has links, and ``component``, the smallest that they lead to.  Links are confirmed
+    on full sets and connect all that similar pairs connect.
     Rows that repeat an id should have the same text.
     """
     docs = docs.select("doc_id", "text")
@@ -298,19 +307,22 @@ def link_similar(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     nodes = nodes.join(own.select("doc", "n_shingles", "sketch"), "doc").select("node", "doc", "n_shingles", "sketch")
     compared = nodes.repartition("node").sortWithinPartitions("node").mapInArrow(_compare, "node long, a long, b long").checkpoint()
     pairs = compared.filter("b is not null").select("a", "b").distinct().checkpoint()
-    waiting = compared.filter("b is null").select("node", F.col("a").alias("doc"), F.lit(1).cast("long").alias("n"))
-    waiting = waiting if crowded is None else waiting.union(crowded)
+    waiting = compared.filter("b is null").select("node", F.col("a").alias("doc"))
+    waiting = waiting if crowded is None else waiting.union(crowded.select("node", "doc"))
     first = pairs.join(docs, F.col("a") == F.col("doc_id")).select("a", "b", F.col("text").alias("one"))
     both = first.join(docs, F.col("b") == F.col("doc_id")).select("a", "b", "one", F.col("text").alias("two"))
-    links = both.mapInArrow(_confirm, "a long, b long").distinct().checkpoint()
-    links = links.union(settle_open(waiting, links, own, docs)).distinct()
-    return rows.select("doc_id", "n_shingles").join(members, "doc_id", "left"), links
+    clusters = components(both.mapInArrow(_confirm, "a long, b long"))
+    if not waiting.isEmpty():
+        late = settle_open(waiting, clusters, own, docs).checkpoint()
+        if not late.isEmpty():
+            clusters = components(clusters.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
+    return rows.select("doc_id", "n_shingles").join(members, "doc_id", "left"), clusters
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
     """For each document the size of its set and the smallest id that links lead to; the document with
     that id stays for all."""
-    rows, links = link_similar(docs)
-    joined = rows.join(components(links), F.col("doc") == F.col("node"), "left").withColumn(
+    rows, clusters = link_similar(docs)
+    joined = rows.join(clusters, F.col("doc") == F.col("node"), "left").withColumn(
         "component_id", F.coalesce("component", "doc", "doc_id"))
     return joined.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
