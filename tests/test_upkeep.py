@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from transitlens.operators import bikes
-from transitlens.plans import catalog, ops_refresh, ping_tables, upkeep
+from transitlens.plans import catalog, dashboard, ops_refresh, ping_tables, upkeep
 from transitlens.sources import tables
 
 
@@ -79,3 +79,14 @@ def test_forecasts_are_no_worse_than_each_stations_mean(spark):
 def test_an_empty_past_forecasts_nothing(spark):
     reports = bikes.supply_reports(catalog.cast_bike_counts(spark, tables_dir("sf0.001")))
     assert bikes.forecast_supply(reports, bikes.learn_supply(reports.limit(0))).isEmpty()
+
+
+def test_late_responses_and_pings_correct_the_dashboard(spark, tmp_path):
+    d = tables_dir("sf0.001")
+    responses, polls, pings = tables.read_responses(spark, d), tables.read_polls(spark, d), tables.read_gps(spark, d)
+    root, late = str(tmp_path / "dashboard"), F.pmod(F.xxhash64("received_at"), F.lit(3))
+    for part in (1, 0, 2):
+        landed = responses.where(late == part)
+        dashboard.refresh_dashboard(spark, landed, polls.join(landed, "poll", "left_semi") if part else polls, pings.where(late == part), root)
+    got = dashboard.read_dashboard(spark, root)
+    assert sorted(map(str, got.collect())) == sorted(map(str, catalog.network_dashboard(spark, d).collect()))

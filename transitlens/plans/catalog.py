@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.operators import bikes, city_map, feeds, fleet, gps, health, history, kpis, responses, text, works
-from transitlens.plans import fleet_reach, gps_jobs, ops_refresh, ping_tables, state_tables, text_jobs, upkeep
+from transitlens.plans import dashboard, fleet_reach, gps_jobs, ops_refresh, ping_tables, state_tables, text_jobs, upkeep
 from transitlens.plans.workspace import ensure_checkpoint_root, job_dir
 from transitlens.schemas import ROAD_ROWS
 from transitlens.sources import tables
@@ -497,3 +497,10 @@ def unique_vehicles_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = job_dir(spark, "fleet_reach")
     fleet_reach.add_to_reach(spark, _known_pings(spark, tables_dir), path)
     return fleet_reach.vehicles_in_windows(spark.read.parquet(path))
+
+
+def network_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clock hour, the last known state of roads, lines and bikes beside the fleet's traffic."""
+    root = job_dir(spark, "dashboard")
+    dashboard.refresh_dashboard(spark, _responses(spark, tables_dir), _polls(spark, tables_dir), _gps(spark, tables_dir), root)
+    return dashboard.read_dashboard(spark, root)
