@@ -1,9 +1,12 @@
 """Personal data, benchmark passages, language, toxicity, mixing and archives."""
 
+import gzip
+import io
 import random
 import re
 import time
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -175,3 +178,21 @@ def test_loser_tree_merges_any_runs():
     for k in range(9):
         runs = [sorted(draw.randint(0, 20) for _ in range(draw.randint(0, 6))) for _ in range(k)]
         assert list(web_archive.merge_runs([[(x,) for x in run] for run in runs], lambda e: e)) == sorted((x,) for run in runs for x in run)
+
+
+def test_revisit_records_say_why_and_many_runs_merge_in_order(corpus_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archive, "RECORDS_PER_FILE", 7)
+    monkeypatch.setattr(web_archive, "HEAD_ROWS", 2)
+    same = "same " * 300
+    rows = [(i, f"http://site{i * 7 % 11}.example.org/{i % 5}", same if i % 10 == 0 else f"page {i}", "clash", 1) for i in range(200)]
+    pages = corpus_spark.createDataFrame(rows, "page_id long, url string, html string, digest string, bytes int").repartition(4)
+    folder = str(tmp_path / "archive")
+    web_archive.write_archives(pages.withColumn("captured", F.timestamp_seconds("page_id")), folder)
+    heads = [head for path in Path(folder).glob("*.gz") for head, _ in web_archive.records(io.BufferedReader(gzip.open(path)))]
+    revisits = [head for head in heads if head["WARC-Type"] == "revisit"]
+    assert len(heads) == 200 and len(revisits) == 19
+    assert {head["WARC-Profile"] for head in revisits} == {"http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
+    assert len({head["WARC-Refers-To"] for head in revisits}) == 1
+    assert not any("WARC-Profile" in head for head in heads if head["WARC-Type"] == "response")
+    order = [(r.url_key, r.captured, r.page_id) for r in web_archive.capture_index(corpus_spark, folder).collect()]
+    assert len(order) == 200 and order == sorted(order)

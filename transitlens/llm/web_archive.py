@@ -14,9 +14,9 @@ import gzip
 import hashlib
 import io
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
 from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,11 @@ SHARED_BYTES = 1000
 RECORDS_PER_FILE = 4000
 #: Index entries that a range is meant for.
 RANGE_ROWS = 200_000
+#: Entries of a run that a merge unpacks at a time.
+HEAD_ROWS = 64
 NEWLINE = "\r\n"
+#: What the WARC standard calls a revisit whose payload has the digest of an earlier one.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = NEWLINE.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "", ""])
 
 
@@ -71,6 +75,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         line("WARC-Record-ID", _record_id(F.col("page_id"))), line("WARC-Target-URI", url),
         line("WARC-Date", F.date_format("captured", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
+        line("WARC-Profile", F.when(revisit, F.lit(SAME_PAYLOAD))),
         line("WARC-Refers-To", F.when(revisit, _record_id(F.col("refers_to")))),
         line("X-Payload-Length", F.col("bytes").cast("string")),
         line("Content-Type", F.lit("application/http; msgtype=response")),
@@ -168,10 +173,17 @@ def merge_runs(runs: list[Iterable[tuple]], key: Callable[[tuple], tuple]) -> It
 
 
 def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
-    # A shuffle may mix the parts of different runs, but they come back by run; sorting parts in order is cheap.
-    entries.sort(key=lambda e: e[0])
-    merged = merge_runs([sorted(run, key=entry_order) for _, run in groupby(entries, key=lambda e: e[0])], entry_order)
+    """Merge the runs of a range, which come one after another, each in order.  Only the entries at the
+    heads of the runs are Python objects; the rest stays in Arrow columns."""
+    entries = pa.Table.from_batches(list(batches), ENTRY).combine_chunks()
+    name = entries.column(0).dictionary_encode().combine_chunks().indices.to_numpy() if len(entries) else np.zeros(0, int)
+    cuts = np.flatnonzero(np.diff(name, prepend=-1, append=-1)).tolist() if len(name) else [0]
+
+    def run(start: int, end: int) -> Iterator[tuple]:
+        for i in range(start, end, HEAD_ROWS):
+            yield from zip(*(c.to_pylist() for c in entries.slice(i, min(HEAD_ROWS, end - i)).columns))
+
+    merged = merge_runs([run(i, j) for i, j in zip(cuts[:-1], cuts[1:])], entry_order)
     part = []
     for entry in merged:
         part.append(entry)
@@ -187,7 +199,8 @@ def capture_index(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("path", "content")
     runs = files.mapInArrow(_read, ENTRY_COLUMNS).checkpoint()
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // RANGE_ROWS))
-    return runs.repartitionByRange(ranges, "url_key", "captured", "page_id").mapInArrow(_merge, ENTRY_COLUMNS)
+    return runs.repartitionByRange(ranges, "url_key", "captured", "page_id").sortWithinPartitions(
+        "run", "url_key", "captured", "page_id").mapInArrow(_merge, ENTRY_COLUMNS)
 
 
 def archive_report(pages: DataFrame) -> DataFrame:
