@@ -198,3 +198,14 @@ def test_counts_are_cut_and_instants_read_in_every_utc_form(spark):
     df = spark.createDataFrame(list(instants.items()), "text string, want timestamp_ntz")
     for r in df.withColumn("got", values.utc_text_to_timestamp(F.col("text"))).collect():
         assert r.got == r.want, r
+
+
+def test_usable_responses_without_rows_keep_their_poll(spark):
+    no_status = {"id": "central", "name": "Central", "lineStatuses": []}
+    rows = [response(1, 1, "road", 1, 200, []), response(2, 2, "road", 1, 200, [road_item("A"), road_item("B")]),
+            response(3, 3, "road", 1, 200, {"message": "no list"}), response(4, 1, "line", 1, 200, [no_status]),
+            response(5, 2, "line", 1, 200, "[{")]
+    df = responses_df(spark, rows)
+    assert sorted((r.poll, r.pos, r.disruption_id) for r in feeds.road_disruptions_from_json(df, keep_empty=True).collect()) == [
+        (1, 0, None), (2, 0, "A"), (2, 1, "B")]
+    assert [(r.poll, r.pos, r.line_id) for r in feeds.line_status_from_json(df, keep_empty=True).collect()] == [(1, 0, None)]

@@ -46,3 +46,8 @@ def test_scorecard_aggregates_once_per_poll(spark, capsys):
     # a single one keyed by poll for the whole scorecard
     assert len(re.findall(r"hashpartitioning\(poll#\d+L?, feed#\d+, \d+\)", plan)) == 3
     assert len(re.findall(r"hashpartitioning\(poll#\d+L?, \d+\)", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["poll_over_poll_changes", "line_status_episodes"])
+def test_history_reports_read_stored_rows_instead_of_parsing_again(spark, capsys, name):
+    assert "from_json" not in _plan(getattr(catalog, name)(spark, tables_dir("sf0.001")), capsys)

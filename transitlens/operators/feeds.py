@@ -11,7 +11,7 @@ task, and only the declared keys are materialised by the parser.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens import config, schemas
@@ -47,10 +47,20 @@ def explode_items(generated: DataFrame) -> DataFrame:
     return generated.where(F.col("pos").isNotNull())
 
 
-def road_disruptions_from_json(responses: DataFrame) -> DataFrame:
-    """One typed row per disruption item of each usable road response."""
+def _never_empty(items: Column) -> Column:
+    """The array, or one NULL element if it is empty.  Bound to a lambda variable, it is computed once."""
+    return F.transform(F.array(items), lambda i: F.when(F.size(i) == 0, F.array(F.lit(None))).otherwise(i))[0]
+
+
+def road_disruptions_from_json(responses: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One typed row per disruption item of each usable road response.
+
+    With ``keep_empty``, a usable response without items has a row too, at
+    pos 0 and without values, so the row at pos 0 stands for the poll.
+    """
     items = usable_items(responses, config.ROAD_FEED, schemas.ROAD_BODY)
-    exploded = explode_items(items.select("poll", "poll_time", "url", F.posexplode_outer("items").alias("pos", "it")))
+    own = _never_empty(F.col("items")) if keep_empty else F.col("items")
+    exploded = explode_items(items.select("poll", "poll_time", "url", F.posexplode_outer(own).alias("pos", "it")))
     it = F.col("it")
     return exploded.select(
         F.col("poll"),
@@ -67,12 +77,13 @@ def road_disruptions_from_json(responses: DataFrame) -> DataFrame:
     )
 
 
-def line_status_from_json(responses: DataFrame) -> DataFrame:
+def line_status_from_json(responses: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per line-and-status entry of each usable line response.
 
     Lines are walked in array order and, within each, its statuses in
     order; a line with two statuses gives two rows and one with a missing,
     null or empty list gives none.  pos numbers the rows of that walk.
+    With ``keep_empty``, a usable response without rows has one at pos 0, without values.
     """
     items = usable_items(responses, config.LINE_FEED, schemas.LINE_BODY)
     entries = F.flatten(
@@ -88,6 +99,7 @@ def line_status_from_json(responses: DataFrame) -> DataFrame:
             ),
         )
     )
+    entries = _never_empty(entries) if keep_empty else entries
     exploded = explode_items(items.select("poll", "poll_time", F.posexplode_outer(entries).alias("pos", "e")))
     e = F.col("e")
     return exploded.select(

@@ -181,10 +181,18 @@ def feed_health_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
+def _parsed_once(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The polls of feed rows that include empty polls, and the rows.  Both are read several times,
+    so the few columns that a report needs are stored instead of parsing the bodies each time."""
+    ensure_checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
+    return rows.where("pos = 0").select("poll", F.col("timestamp").alias("poll_time")), rows
+
+
 def poll_over_poll_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per road poll, disruptions added, removed and changed in severity since the previous one."""
-    resp = _responses(spark, tables_dir)
-    return history.poll_over_poll_changes(history.usable_road_polls(resp), feeds.road_disruptions_from_json(resp))
+    road = feeds.road_disruptions_from_json(_responses(spark, tables_dir), keep_empty=True)
+    return history.poll_over_poll_changes(*_parsed_once(road.select("poll", "pos", "timestamp", "disruption_id", "severity")))
 
 
 def disruption_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,8 +219,8 @@ def bike_points_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_status_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per line, runs of consecutive line polls with the same set of statuses."""
-    resp = _responses(spark, tables_dir)
-    return history.line_status_episodes(history.usable_line_polls(resp), feeds.line_status_from_json(resp))
+    line = feeds.line_status_from_json(_responses(spark, tables_dir), keep_empty=True)
+    return history.line_status_episodes(*_parsed_once(line.select("poll", "pos", "timestamp", "line_id", "status")))
 
 
 def bike_station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
