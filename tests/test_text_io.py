@@ -98,6 +98,14 @@ def test_poll_partitions_overwrite_only_written_polls(spark, tmp_path):
     assert missing.count() == 0
 
 
+def test_a_poll_is_one_file_however_its_rows_are_spread(spark, tmp_path):
+    rows = spark.range(0, 60, numPartitions=3).select((F.col("id") % 4).alias("poll"), "id")
+    curated.write_poll_partitions(rows, str(tmp_path / "t"))
+    back = spark.read.parquet(str(tmp_path / "t"))
+    assert back.count() == 60
+    assert back.select("_metadata.file_path").distinct().count() == 4
+
+
 def test_text_lines_keep_carriage_returns(spark, tmp_path):
     lines = spark.createDataFrame([("Al\rBo,Doctor,50000",), ("",)], "value string")
     text_io.write_text_lines(lines, "value", str(tmp_path / "t"))

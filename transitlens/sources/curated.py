@@ -34,13 +34,17 @@ def table_dir(root: str, name: str) -> str:
 def write_poll_partitions(df: DataFrame, path: str, partition_by: str = "poll") -> None:
     """Overwrite the ``partition_by`` partitions present in ``df``.
 
-    Rows are clustered by the partition column within each task before the
-    writer sees them, so every task writes each of its polls as one file.
+    Each partition becomes one file.  Opening files takes longer than
+    filling them, so the partitions are dealt over all cores, however few
+    rows they have; tasks move their own files into the staging folder.
     """
+    tasks = 3 * df.sparkSession.sparkContext.defaultParallelism
     (
-        df.sortWithinPartitions(partition_by)
+        df.repartition(tasks, partition_by)
+        .sortWithinPartitions(partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .partitionBy(partition_by)
         .parquet(path)
     )
