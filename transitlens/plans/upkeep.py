@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from transitlens import config, schemas
 from transitlens.operators.feeds import road_disruptions_from_json
 from transitlens.operators.history import disruption_versions, usable_road_polls
+from transitlens.plans.workspace import ensure_checkpoint_root
 from transitlens.sources import curated
 
 FEED_TABLES = {
@@ -31,12 +32,17 @@ def merge_days(spark: SparkSession, root: str, target: str, rows_per_file: int =
     ``root`` stays as it is, so a run that fails leaves it complete; jobs move
     to ``target`` once this returns.  There, polls can be refreshed as before.
     A poll's rows stay in one file, so a day never gets more files than polls.
+
+    Opening the small files takes most of the time.  They are read twice: to
+    report on them, which also tells how many files a day needs, and to merge them.
     """
+    ensure_checkpoint_root(spark)
     reports = []
     for feed, (table, schema) in FEED_TABLES.items():
         stored = curated.read_stored_rows(spark, curated.table_dir(root, table), schema)
         rows = stored.where("pos IS NOT NULL").withColumn("day", F.to_date("timestamp"))
-        files = rows.groupBy("day").agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("files"))
+        before = _by_day(rows, "files_before").checkpoint()
+        files = before.select("day", F.ceil(F.col("row_count") / rows_per_file).alias("files"))
         path = curated.merged_dir(curated.table_dir(target, table))
         (
             rows.drop("file").join(files, "day")
@@ -48,7 +54,7 @@ def merge_days(spark: SparkSession, root: str, target: str, rows_per_file: int =
         )
         merged = curated.read_stored_rows(spark, curated.table_dir(target, table), schema)
         after = _by_day(merged.withColumn("day", F.to_date("timestamp")), "files_after").select("day", "files_after")
-        reports.append(_by_day(rows, "files_before").join(after, "day").select(
+        reports.append(before.join(after, "day").select(
             F.lit(feed).alias("feed"), "day", "polls", "row_count", "files_before", "files_after"))
     return reduce(DataFrame.unionByName, reports)
 
