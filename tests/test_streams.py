@@ -13,7 +13,7 @@ from tests.conftest import tables_dir
 from tests.helpers import T0, line_item, polls_df, response, responses_df, road_item
 from transitlens import schemas
 from transitlens.operators import feeds, gps, health, kpis, text
-from transitlens.sources import tables
+from transitlens.sources import curated, tables
 from transitlens.streaming import feed_streams, gps_streams, text_streams, trip_streams
 
 
@@ -69,6 +69,24 @@ def test_ops_refresh_and_health_streams_equal_batch_after_restart(spark, tmp_pat
         health.feed_health_check(landed_polls, road, line))
 
 
+def test_refresh_stream_stores_polls_together_and_empties_a_poll_that_lost_its_rows(spark, tmp_path):
+    polls = polls_df(spark, [1, 2, 3])
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    found = [response(10 + p, p, "road", 2, 200, [road_item("A"), road_item("B")]) for p in (1, 2, 3)]
+    # Made up: the first attempt of poll 2 lands last and shows that the poller had stopped there.
+    for i, rows in enumerate([found, [response(2, 2, "road", 1, None, None)]]):
+        _land(responses_df(spark, rows), landing, f"b{i}", 1_700_000_000 + i)
+        feed_streams.start_ops_refresh_stream(spark, landing, polls, out, ckpt).awaitTermination()
+    rows = feed_streams.read_stream_scorecard(spark, out).select("poll", "road_disruption_count")
+    assert _sorted(rows) == [(1, 2), (2, 0), (3, 2)]
+    road = curated.read_feed_rows(spark, f"{out}/{curated.ROAD_TABLE}", schemas.ROAD_ROWS)
+    assert {r.poll for r in road.select("poll").collect()} == {1, 3}
+    folders = [d for d in os.listdir(f"{out}/{curated.SCORECARD_TABLE}") if "=" in d]
+    assert sorted(folders) == ["landing_batch=0", "landing_batch=1"]
+    hours = polls.select(F.date_format("poll_time", "yyyyMMddHH")).distinct().count()
+    assert len([d for d in os.listdir(f"{out}/{feed_streams.LANDED_TABLE}") if "=" in d]) == hours
+
+
 def _gps_landing(spark, landing, n_files=4):
     pings = tables.read_gps(spark, tables_dir("odd"))
     ordered = pings.repartitionByRange(n_files, "received_at").sortWithinPartitions("received_at")

@@ -35,7 +35,7 @@ def flatten(responses: DataFrame) -> CuratedTables:
     )
 
 
-def write_curated(flat: CuratedTables, polls: DataFrame, curated_root: str) -> None:
+def write_curated(flat: CuratedTables, polls: DataFrame, curated_root: str, replace=curated.replace_polls) -> None:
     """Replace the curated partitions of ``polls`` with the rows of ``flat``.
 
     The three feeds are independent jobs (each reads only its own feed's
@@ -44,7 +44,7 @@ def write_curated(flat: CuratedTables, polls: DataFrame, curated_root: str) -> N
     writes = [(flat.road, curated.ROAD_TABLE, schemas.ROAD_ROWS), (flat.line, curated.LINE_TABLE, schemas.LINE_ROWS),
               (flat.bike, curated.BIKE_TABLE, schemas.BIKE_ROWS)]
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        futures = [pool.submit(curated.replace_polls, df, curated.table_dir(curated_root, name), polls, schema)
+        futures = [pool.submit(replace, df, curated.table_dir(curated_root, name), polls, schema)
                    for df, name, schema in writes]
         for future in futures:
             future.result()
@@ -76,7 +76,7 @@ def refresh_operations(spark: SparkSession, responses: DataFrame, polls: DataFra
     return kpis.ops_scorecard(polls, tables.road, tables.line, tables.bike)
 
 
-def refresh_bounded_batch(responses: DataFrame, polls: DataFrame, curated_root: str, scorecard_dir: str) -> None:
+def refresh_bounded_batch(responses: DataFrame, polls: DataFrame, curated_root: str, scorecard_dir: str, batch_id: int) -> None:
     """Refresh a bounded set of polls (a micro-batch's worth): flatten its
     responses once, keep the rows while writing the curated partitions, and
     write the scorecard rows of those polls from the same rows, without
@@ -84,8 +84,8 @@ def refresh_bounded_batch(responses: DataFrame, polls: DataFrame, curated_root:
     flat = flatten(responses)
     flat = CuratedTables(flat.road.persist(), flat.line.persist(), flat.bike.persist())
     try:
-        write_curated(flat, polls, curated_root)
-        curated.write_poll_partitions(kpis.ops_scorecard(polls, flat.road, flat.line, flat.bike), scorecard_dir)
+        write_curated(flat, polls, curated_root, curated.replace_batch_polls)
+        curated.write_batch_rows(kpis.ops_scorecard(polls, flat.road, flat.line, flat.bike), scorecard_dir, batch_id)
     finally:
         for df in (flat.road, flat.line, flat.bike):
             df.unpersist()

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from transitlens.plans.workspace import ensure_checkpoint_root
 
@@ -100,6 +100,46 @@ def replace_polls(rows: DataFrame, path: str, polls: DataFrame, schema: StructTy
     write_poll_partitions(rows, path)
 
 
+def replace_batch_polls(rows: DataFrame, path: str, polls: DataFrame, schema: StructType) -> None:
+    """As :func:`replace_polls`, for the polls of a micro-batch: only folders
+    of polls that have no rows now are looked for, however long the history.
+    ``rows`` are read twice and should be persisted."""
+    spark = rows.sparkSession
+    gone = [r.poll for r in polls.join(rows.select("poll").distinct(), "poll", "left_anti").select("poll").collect()]
+    if gone:
+        stored = []
+        for folder in (f"{path}/poll={{{','.join(map(str, gone))}}}", merged_dir(path)):
+            try:
+                df = spark.read.schema(schema).option("basePath", folder if folder == merged_dir(path) else path).parquet(folder)
+            except AnalysisException:
+                continue
+            stored += [r.poll for r in df.where(F.col("poll").isin(gone)).select("poll").distinct().collect()]
+        if stored:
+            empty = spark.createDataFrame([(poll,) for poll in sorted(set(stored))], "poll bigint")
+            rows = rows.unionByName(empty, allowMissingColumns=True)
+    write_poll_partitions(rows, path)
+
+
+def write_batch_rows(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a micro-batch's rows, one per poll, in a folder of its own; a
+    replayed batch replaces it.  They count instead of earlier rows of the
+    same polls (see :func:`read_latest_rows`)."""
+    (
+        rows.withColumn("landing_batch", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("landing_batch")
+        .parquet(path)
+    )
+
+
+def read_latest_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Each poll's row from the last batch that wrote one."""
+    rows = read_poll_partitions(spark, path, StructType([*schema, StructField("landing_batch", LongType())]))
+    latest = rows.groupBy("poll").agg(F.max_by(F.struct(*schema.fieldNames()), "landing_batch").alias("row"))
+    return latest.select("row.*")
+
+
 def read_feed_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows of a feed table written by :func:`replace_polls`."""
     return read_stored_rows(spark, path, schema).where(F.col("pos").isNotNull()).drop("file")

@@ -2,16 +2,17 @@
 
 Responses of one poll can land in several micro-batches, hours late and
 twice.  Each micro-batch first stores its raw rows in a landed table
-partitioned by (poll, landing_batch) -- a replayed batch overwrites its own
-partitions -- and then recomputes every poll it touched from *all* landed
-rows of that poll (reading only those polls' folders), replacing those
-polls' output partitions.  The state lives in files, not in the state store, so
-late responses of old polls cost only the work of those polls.
+partitioned by (hour of the poll, landing_batch) -- a replayed batch
+overwrites its own partitions -- and then recomputes every poll it touched
+from *all* landed rows of that poll (reading only those hours' folders).
+Per-poll results are stored by batch, and a poll's last one counts.  The
+state lives in files, not in the state store, so late responses of old polls
+cost only the work of their hours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -26,35 +27,36 @@ LANDED_TABLE = "landed_responses"
 
 
 def _landed_schema() -> StructType:
-    return StructType([*schemas.API_RESPONSES.fields, StructField("landing_batch", LongType())])
+    return StructType([*schemas.API_RESPONSES.fields, StructField("hour", LongType()), StructField("landing_batch", LongType())])
+
+
+def _hour() -> Column:
+    """The hour of a poll as a number.  All responses of a poll share its time."""
+    return F.date_format("poll_time", "yyyyMMddHH").cast("bigint")
 
 
 def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Store a micro-batch's raw responses under (poll, landing_batch)."""
+    """Store a micro-batch's raw responses under (hour, landing_batch)."""
     (
-        batch.withColumn("landing_batch", F.lit(batch_id).cast("bigint"))
+        batch.withColumns({"hour": _hour(), "landing_batch": F.lit(batch_id).cast("bigint")})
+        .repartition("hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("poll", "landing_batch")
+        .partitionBy("hour", "landing_batch")
         .parquet(curated.table_dir(root, LANDED_TABLE))
     )
 
 
-def touched_polls(batch: DataFrame) -> list[int]:
-    """The distinct polls of a micro-batch; bounded by the trigger's batch
-    size, so it is small enough to bring to the driver."""
-    return sorted(r.poll for r in batch.select("poll").distinct().collect() if r.poll is not None)
-
-
-def landed_for(spark: SparkSession, root: str, polls: list[int]) -> DataFrame:
-    """All landed responses of ``polls`` so far, copies included.  Only
-    those polls' folders are listed and read, however long the history."""
+def landed_for(batch: DataFrame, root: str) -> DataFrame | None:
+    """All landed responses so far, copies included, of the polls in
+    ``batch``; None if it has none.  Only the folders of those polls' hours
+    are listed and read, however long the history."""
     table = curated.table_dir(root, LANDED_TABLE)
-    paths = [f"{table}/poll={p}" for p in polls]
-    return (
-        spark.read.schema(_landed_schema()).option("basePath", table).parquet(*paths)
-        .select(*schemas.API_RESPONSES.fieldNames())
-    )
+    hours = [r.hour for r in batch.where("poll IS NOT NULL").select(_hour().alias("hour")).distinct().collect()]
+    if not hours:
+        return None
+    landed = batch.sparkSession.read.schema(_landed_schema()).option("basePath", table).parquet(*[f"{table}/hour={h}" for h in hours])
+    return curated.only_polls(landed.select(*schemas.API_RESPONSES.fieldNames()), batch)
 
 
 def _response_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int) -> DataFrame:
@@ -74,21 +76,20 @@ def start_ops_refresh_stream(
     """Keep the curated tables and the scorecard current as responses land.
 
     ``polls`` is the static poll table.  Outputs under ``out_root``: the
-    curated road, line and bike tables and ``scorecard``, all partitioned
-    by poll.
+    curated road, line and bike tables, partitioned by poll, and
+    ``scorecard``, partitioned by the batch that wrote a poll's row.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             land_batch(batch, batch_id, out_root)
-            ids = touched_polls(batch)
-            if not ids:
+            responses = landed_for(batch, out_root)
+            if responses is None:
                 return
-            touched = polls.where(F.col("poll").isin(ids))
-            responses = landed_for(spark, out_root, ids)
+            touched = curated.only_polls(polls, batch)
             refresh_bounded_batch(responses, touched, out_root,
-                                  curated.table_dir(out_root, curated.SCORECARD_TABLE))
+                                  curated.table_dir(out_root, curated.SCORECARD_TABLE), batch_id)
         finally:
             batch.unpersist()
 
@@ -102,7 +103,7 @@ def start_ops_refresh_stream(
 
 def read_stream_scorecard(spark: SparkSession, out_root: str) -> DataFrame:
     """The scorecard rows written so far, one per poll that has landed."""
-    return curated.read_poll_partitions(
+    return curated.read_latest_rows(
         spark, curated.table_dir(out_root, curated.SCORECARD_TABLE), schemas.SCORECARD
     )
 
@@ -124,11 +125,10 @@ def start_feed_health_stream(
         batch = batch.persist()
         try:
             land_batch(batch, batch_id, out_root)
-            ids = touched_polls(batch)
-            if not ids:
+            responses = landed_for(batch, out_root)
+            if responses is None:
                 return
-            touched = polls.where(F.col("poll").isin(ids))
-            responses = landed_for(spark, out_root, ids)
+            touched = curated.only_polls(polls, batch)
             rows = health.feed_health_rows(
                 touched,
                 feeds.road_disruptions_from_json(responses),
