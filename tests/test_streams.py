@@ -87,6 +87,14 @@ def test_refresh_stream_stores_polls_together_and_empties_a_poll_that_lost_its_r
     assert len([d for d in os.listdir(f"{out}/{feed_streams.LANDED_TABLE}") if "=" in d]) == hours
 
 
+def test_health_stream_stores_the_polls_of_a_batch_together(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(responses_df(spark, FEED_ROWS), landing, "b0", 1_700_000_000)
+    feed_streams.start_feed_health_stream(spark, landing, polls_df(spark, [1, 2, 3]), out, str(tmp_path / "ckpt")).awaitTermination()
+    assert feed_streams.read_stream_health(spark, out).count() == 3
+    assert [d for d in os.listdir(f"{out}/{curated.HEALTH_TABLE}") if "=" in d] == ["landing_batch=0"]
+
+
 def _gps_landing(spark, landing, n_files=4):
     pings = tables.read_gps(spark, tables_dir("odd"))
     ordered = pings.repartitionByRange(n_files, "received_at").sortWithinPartitions("received_at")

@@ -134,7 +134,7 @@ def start_feed_health_stream(
                 feeds.road_disruptions_from_json(responses),
                 feeds.line_status_from_json(responses),
             )
-            curated.write_poll_partitions(rows, curated.table_dir(out_root, curated.HEALTH_TABLE))
+            curated.write_batch_rows(rows, curated.table_dir(out_root, curated.HEALTH_TABLE), batch_id)
         finally:
             batch.unpersist()
 
@@ -149,5 +149,5 @@ def start_feed_health_stream(
 def read_stream_health(spark: SparkSession, out_root: str) -> DataFrame:
     """Feed health of the polls landed so far, flags against the earliest
     of them."""
-    rows = curated.read_poll_partitions(spark, curated.table_dir(out_root, curated.HEALTH_TABLE), schemas.FEED_HEALTH)
+    rows = curated.read_latest_rows(spark, curated.table_dir(out_root, curated.HEALTH_TABLE), schemas.FEED_HEALTH)
     return health.with_change_flags(rows)
