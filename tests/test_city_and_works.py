@@ -27,6 +27,12 @@ def test_long_chains_are_one_group(spark):
     assert {first for _, first in rows(graphs.first_of_chain(steps), "node")} == {0}
 
 
+def test_groups_come_from_stored_tables_so_that_plans_stay_small(spark):
+    groups = graphs.connected(spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long"))
+    assert groups.count() == 41 and groups.select("group").distinct().count() == 1
+    assert groups.inputFiles()
+
+
 def ping(i, lat, lon, speed, vehicle, minute=0):
     when = DAY + dt.timedelta(minutes=minute)
     return i, when, lat, lon, speed, vehicle, "z", when

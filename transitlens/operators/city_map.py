@@ -55,10 +55,11 @@ def stop_hotspots(pings: DataFrame, least_vehicles: int = 2) -> DataFrame:
     # A cell links to itself and to four of its eight neighbours; the others link back.
     sides = F.array(*(F.struct((F.col("cell.lat") + a).alias("lat"), (F.col("cell.lon") + b).alias("lon"))
                       for a, b in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))))
-    links = busy.select(F.col("cell").alias("a"), F.explode(sides).alias("b")).join(busy.select(F.col("cell").alias("b")), "b", "left_semi")
+    links = busy.select(F.col("cell").alias("a"), F.explode(sides).alias("b")).join(
+        busy.select(F.col("cell").alias("b")).hint("merge"), "b", "left_semi")
     areas = connected(links.select("a", "b")).withColumnRenamed("node", "cell")
 
-    by_vehicle = standing.join(areas, "cell").groupBy("group", "vehicle_id").agg(
+    by_vehicle = standing.join(areas.hint("merge"), "cell").groupBy("group", "vehicle_id").agg(
         *(F.sum(c).alias(c) for c in ("pings", "latitude", "longitude")))
     sizes = areas.groupBy("group").agg(F.count(F.lit(1)).alias("cells"))
     return by_vehicle.groupBy("group").agg(
