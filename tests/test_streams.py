@@ -240,3 +240,20 @@ def test_alerts_near_works_match_whichever_lands_first(spark, tmp_path):
         trip_streams.start_alerts_near_works_stream(spark, alerts, bodies, out, f"{ckpt}/near").awaitTermination()
     got = trip_streams.read_alerts_near_works(spark, out)
     assert _sorted(got, ["ping_id", "disruption_id", "speed_kmh"]) == [(1, "W", 80.0), (2, "W", 80.0), (4, "W", 71.0)]
+
+
+def test_frequent_polls_add_no_work_to_alerts_near_works(spark, tmp_path):
+    # Polls a minute apart with a pause, in batches that land out of order; alerts at the edges of the two hours.
+    bodies, alerts, out, ckpt = (str(tmp_path / name) for name in ("responses", "alerts", "out", "ckpt"))
+    listed = [*range(0, 50), *range(200, 290)]
+    fast = {i: minute for i, minute in enumerate([-1, 0, 30, 119.5, 169, 169.1, 199.9, 200, 300, 409, 409.5])}
+    steps = [(listed[100:], [0, 2, 4, 6, 8]), (listed[:50], [1, 3, 5, 10]), (listed[50:100], [7, 9])]
+    for i, (minutes, pings) in enumerate(steps):
+        polls = [response(m, m, "road", 1, 200, [road_item("W", point="[0.0,51.504]")], poll_time=T0 + dt.timedelta(minutes=m)) for m in minutes]
+        _land(responses_df(spark, polls), bodies, f"f{i}", 1_700_000_000 + i)
+        _land(spark.createDataFrame([_ping(p, fast[p], "A", speed=80.0) for p in pings], schemas.GPS_PINGS), f"{alerts}/alerts", f"f{i}", 1_700_000_000 + i)
+        trip_streams.start_alerts_near_works_stream(spark, alerts, bodies, out, ckpt).awaitTermination()
+    want = [p for p, at in fast.items() if any(0 <= at - m <= 120 for m in listed)]
+    assert sorted(r.ping_id for r in trip_streams.read_alerts_near_works(spark, out).collect()) == want
+    # 140 polls in at most four periods of two hours: a row per batch and period.
+    assert spark.read.parquet(f"{out}/listed").count() <= 3 * 4
