@@ -226,6 +226,28 @@ def test_trips_are_reported_once_when_no_ping_can_join(spark, tmp_path):
         ("B", at(90), at(90), 51.5, 0.0, 51.5, 0.0, 1, 50.0), ("B", at(180), at(180), 51.5, 0.0, 51.5, 0.0, 1, 50.0)]
 
 
+def test_trips_keep_no_more_between_batches_than_may_still_change(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "out", "ckpt"))
+    # A has a ping each half minute, with a break of over ten minutes after six hours; B stands still before and goes on exactly ten minutes later.
+    minutes = [i / 2 for i in range(721)] + [370.5 + i / 2 for i in range(720)]
+    first = [_ping(i, m, "A", lat=m) for i, m in enumerate(minutes)] + [_ping(5000, 725, "B", lat=1.0)]
+    # Later copies of pings and one that comes too late change nothing.
+    second = [_ping(5001, 735, "B", lat=2.0), _ping(1440, 730, "A", 9.0, speed=99.0), _ping(1440, 730, "A", 8.0, speed=60.0),
+              _ping(5002, 365, "A"), _ping(5000, 725, "B", 9.5, speed=99.0)]
+    at = lambda minute: T0 + dt.timedelta(minutes=minute)
+    early, late, b = ("A", at(0), at(360), 721, 50.0), ("A", at(370.5), at(730), 720, 50.0), ("B", at(725), at(735), 2, 50.0)
+    for i, (rows, reported) in enumerate([(first, [early]), (second, [early]), ([_ping(5003, 900, "C")], [early, late, b])]):
+        _land(spark.createDataFrame(rows, schemas.GPS_PINGS), landing, f"f{i}", 1_700_000_000 + i)
+        q = trip_streams.start_vehicle_sessions_stream(spark, landing, out, ckpt)
+        q.awaitTermination()
+        assert max(op["numRowsTotal"] for p in q.recentProgress for op in p["stateOperators"]) < 10
+        assert spark.read.parquet(f"{ckpt}/trips/waiting").where(f"turn = {q.lastProgress['batchId'] % 2}").count() < 60
+        shown = ["vehicle_id", "session_start", "session_end", "pings", "max_speed"]
+        assert sorted(map(tuple, trip_streams.read_trips(spark, out).select(shown).collect())) == reported
+    left = trip_streams.read_open_trips(spark, ckpt).select(shown).collect()
+    assert list(map(tuple, left)) == [("C", at(900), at(900), 1, 50.0)]
+
+
 def test_alerts_near_works_match_whichever_lands_first(spark, tmp_path):
     pings, bodies, alerts, out, ckpt = (str(tmp_path / name) for name in ("pings", "responses", "alerts", "out", "ckpt"))
     works = [road_item("W", point="[0.0,51.504]"), road_item("X", point="[0.0,52]"), road_item("Y"), {"point": "[0.0,51.5]"}]
